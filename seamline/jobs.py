@@ -285,3 +285,42 @@ def normalize_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     from seamline.warehouse import with_audit
     return with_audit(_src(spark, data_dir).equipment_sensors)
+
+
+# -- models ---------------------------------------------------------------------
+def maintenance_alert_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the alert classifier on readings before the cut-off, keep it in
+    the warehouse for scoring new readings, and score every reading."""
+    from seamline.plans import models
+
+    s = _src(spark, data_dir)
+    features = models.alert_features(s.equipment_sensors, s.equipment)
+    model = models.train_alert_model(features)
+    model.write().overwrite().save(f"{Warehouse(spark).root}/models/maintenance_alert")
+    return models.score_alerts(model, features)
+
+
+def equipment_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from seamline.plans import models
+
+    return models.usage_clusters(models.machine_usage_profile(_src(spark, data_dir).equipment_sensors))
+
+
+def fuel_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from seamline.plans import models
+
+    return models.fuel_anomaly_scores(_src(spark, data_dir).equipment_sensors)
+
+
+def fuel_rate_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    from seamline.plans import models
+
+    return models.fuel_rate_changepoints(_src(spark, data_dir).equipment_sensors)
+
+
+def production_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from seamline.plans import models
+
+    s = _src(spark, data_dir)
+    weather = wx.latest_weather(wx.daily_weather(s.weather_responses)).join(wx.mine_sites(s.weather_sites), "site_id")
+    return models.production_forecast(production.mine_daily_totals(s.production_logs), weather)

@@ -227,3 +227,18 @@ def production_sigma_clip(daily: DataFrame, sigmas: float = 3.0, max_rounds: int
         bounds.append((mean, dev))
     rnd = flagged_round()
     return days.select("date", "total_production_daily", rnd.isNotNull().alias("outlier"), rnd.alias("round"))
+
+
+# Daily production as a Spark SQL statement over a production-log table
+# named by ``{logs}``, for rebuilding warehouse tables from SQL.  Grades
+# have one decimal, so ``sum * 100`` is a whole number and integral
+# division floors the non-negative mean exactly.
+DAILY_PRODUCTION_SQL = """
+SELECT date,
+       CAST(sum(CASE WHEN tons_extracted < 0 THEN 0 ELSE tons_extracted END) AS DOUBLE) AS total_production_daily,
+       CASE WHEN count(quality_grade) > 0
+            THEN CAST(div(CAST(sum(quality_grade) * 100 AS DECIMAL(38,0)), count(quality_grade)) AS DOUBLE) / 100
+       END AS average_quality_grade
+FROM {logs}
+GROUP BY date
+"""
