@@ -78,3 +78,19 @@ def full_refresh(wh: Warehouse, sources: dict[str, DataFrame], sites: DataFrame)
     for _, step in refresh_steps(wh, sources, sites):
         step()
     return wh.table(GOLD_TABLE)
+
+
+def merge_refresh(wh: Warehouse, candidates: DataFrame) -> DataFrame:
+    """Merge recomputed daily metrics into gold and quarantine by date.
+
+    Recomputed clean dates replace or enter gold and leave the quarantine;
+    recomputed failing dates replace or enter the quarantine and leave
+    gold; dates not recomputed stay as they are.
+    """
+    wh.replace(CANDIDATE_TABLE, candidates)
+    staged = wh.table(CANDIDATE_TABLE)
+    good = metrics.clean(staged)
+    bad = metrics.quarantine(staged)
+    wh.merge_by_key(QUARANTINE_TABLE, bad, "date", retract=good)
+    wh.merge_by_key(GOLD_TABLE, good, "date", retract=bad)
+    return wh.table(GOLD_TABLE)

@@ -175,7 +175,7 @@ class Warehouse:
         gone = updates.select(*keys)
         if retract is not None:
             gone = gone.unionByName(retract.select(*keys))
-        kept = current.join(gone.distinct(), keys, "left_anti")
+        kept = current.join(gone.distinct(), keys, "left_anti").select(*current.columns)
         self.publish(name, kept.unionByName(updates.select(*current.columns)))
 
     def ingest(self, sources: Mapping[str, DataFrame], layer: str = BRONZE) -> DataFrame:
