@@ -22,11 +22,6 @@ def clamp_negative(value: Column) -> Column:
     return F.when(value < 0, F.lit(0)).otherwise(value)
 
 
-def exact_decimal(value: Column, scale: int = 6) -> Column:
-    """A double measurement as an exact decimal; NaN and NULL become NULL."""
-    return F.when(F.isnan(value), F.lit(None)).otherwise(value).cast(f"decimal(38,{scale})")
-
-
 def nan_to_null(value: Column) -> Column:
     """NaN readings carry no value; show them as NULL."""
     return F.when(F.isnan(value), F.lit(None).cast("double")).otherwise(value)
@@ -51,11 +46,6 @@ def floor_quotient(numerator: Column, denominator: Column, places: int, scale: i
     return F.when(m > 0, q.cast("double") / F.lit(float(10 ** places)))
 
 
-def floor_whole(value: Column) -> Column:
-    """Round an exact decimal down to a whole number, returned as a double."""
-    return F.floor(value).cast("double")
-
-
 def floor_share_percent(part: Column, total: Column) -> Column:
     """``floor(1000 * part / total) / 10``: a percent rounded down to one place.
 
@@ -65,3 +55,24 @@ def floor_share_percent(part: Column, total: Column) -> Column:
     return F.when(
         total > 0, floor_div(part.cast("long") * F.lit(1000), total.cast("long")).cast("double") / F.lit(10.0)
     )
+
+
+# Fuel is summed exactly as whole micro-litres in 64-bit integers: as
+# exact as a decimal sum for values with up to six decimals, and several
+# times faster than wide decimals, whose sums need arbitrary precision.
+MICRO = 1_000_000
+
+
+def micros(value: Column) -> Column:
+    """A measurement in whole millionths; NaN and NULL become NULL."""
+    return F.round(nan_to_null(value) * F.lit(float(MICRO))).cast("long")
+
+
+def from_micros(total: Column) -> Column:
+    """A sum of millionths as the nearest double."""
+    return total.cast("double") / F.lit(float(MICRO))
+
+
+def floor_micros(total: Column) -> Column:
+    """A sum of millionths rounded down to a whole number, as a double."""
+    return floor_div(total, F.lit(MICRO).cast("long")).cast("double")

@@ -14,30 +14,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 READING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-READING_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def is_reading_time(text: Column) -> Column:
-    """True when ``text`` is a valid ``yyyy-MM-dd HH:mm:ss`` time (NULL is not)."""
-    return F.coalesce(
-        text.rlike(READING_TIME_SHAPE) & F.try_to_timestamp(text, F.lit(READING_TIME_FORMAT)).isNotNull(),
-        F.lit(False),
+def _has_reading_shape(text: Column) -> Column:
+    """Exactly 19 characters with the separators of ``yyyy-MM-dd HH:mm:ss``.
+
+    Fixed-position checks are far cheaper per row than a regular
+    expression; the cast below then rejects non-digits and impossible
+    dates or times.
+    """
+    return (
+        (F.length(text) == 19)
+        & F.substring(text, 1, 1).between("0", "9")
+        & (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
+        & (F.substring(text, 11, 1) == " ")
+        & (F.substring(text, 14, 1) == ":") & (F.substring(text, 17, 1) == ":")
     )
 
 
 def reading_time(text: Column) -> Column:
     """The time as ``timestamp_ntz``; NULL for text that is not a valid time."""
-    return F.when(is_reading_time(text), F.to_timestamp_ntz(text, F.lit(READING_TIME_FORMAT)))
+    return F.when(_has_reading_shape(text), text.try_cast("timestamp_ntz"))
+
+
+def is_reading_time(text: Column) -> Column:
+    """True when ``text`` is a valid ``yyyy-MM-dd HH:mm:ss`` time (NULL is not)."""
+    return F.coalesce(reading_time(text).isNotNull(), F.lit(False))
 
 
 def reading_day(text: Column) -> Column:
     """The calendar day written in a valid reading time."""
-    return F.when(is_reading_time(text), F.to_date(F.substring(text, 1, 10)))
+    return reading_time(text).cast("date")
 
 
 def reading_hour(text: Column) -> Column:
     """The hour of day (0-23) written in a valid reading time."""
-    return F.when(is_reading_time(text), F.substring(text, 12, 2).cast("int"))
+    return F.hour(reading_time(text))
 
 
 def month_start(day: Column) -> Column:

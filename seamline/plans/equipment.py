@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seamline.functions.numeric import exact_decimal, floor_share_percent
+from seamline.functions.numeric import floor_micros, floor_share_percent, from_micros, micros
 from seamline.functions.timeparse import month_start, reading_hour
 from seamline.operators.quality import Rule, failing, passing
 from seamline.operators.readings import (
@@ -25,13 +25,13 @@ from seamline.functions.timeparse import is_reading_time, reading_time
 def equipment_fuel_top10(sensors: DataFrame, equipment: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` machines of each mine by total fuel over all readings."""
     fuel = sensors.groupBy("equipment_id").agg(
-        F.sum(exact_decimal(F.col("fuel_consumption"))).alias("total_fuel"))
+        F.sum(micros(F.col("fuel_consumption"))).alias("total_fuel"))
     ranked = fuel.filter(F.col("total_fuel").isNotNull()).join(
         equipment.select("equipment_id", "mine_id"), "equipment_id")
     w = Window.partitionBy("mine_id").orderBy(F.col("total_fuel").desc(), F.col("equipment_id").asc())
     return (ranked.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= top)
-            .select("mine_id", "rank", "equipment_id", F.col("total_fuel").cast("double").alias("total_fuel")))
+            .select("mine_id", "rank", "equipment_id", from_micros(F.col("total_fuel")).alias("total_fuel")))
 
 
 def equipment_silent_streaks(sensors: DataFrame) -> DataFrame:
@@ -115,15 +115,15 @@ def hourly_fuel_profile(sensors: DataFrame, equipment: DataFrame) -> DataFrame:
     r = counted_readings(sensors).filter(F.col("fuel_consumption").isNotNull())
     per_id = r.groupBy("equipment_id", reading_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("fuel_readings"),
-        F.sum(exact_decimal(F.col("fuel_consumption"))).alias("total_fuel"),
+        F.sum(micros(F.col("fuel_consumption"))).alias("total_fuel"),
     )
     mined = per_id.join(equipment.select("equipment_id", "mine_id"), "equipment_id")
     agg = mined.groupBy("mine_id", "hour").agg(
         F.sum("fuel_readings").alias("fuel_readings"), F.sum("total_fuel").alias("total_fuel"))
     return agg.select(
         "mine_id", "hour", "fuel_readings",
-        F.col("total_fuel").cast("double").alias("total_fuel"),
-        (F.col("total_fuel").cast("double") / F.col("fuel_readings")).alias("mean_fuel"),
+        from_micros(F.col("total_fuel")).alias("total_fuel"),
+        (from_micros(F.col("total_fuel")) / F.col("fuel_readings")).alias("mean_fuel"),
     )
 
 
@@ -133,13 +133,13 @@ def fuel_efficiency_by_mine_month(logs: DataFrame, sensors: DataFrame, equipment
 
     r = counted_readings(sensors)
     per_id = r.groupBy("equipment_id", month_start(F.col("date")).alias("month")).agg(
-        F.sum(exact_decimal(F.col("fuel_consumption"))).alias("fuel"), F.count(F.lit(1)).alias("n"))
+        F.sum(micros(F.col("fuel_consumption"))).alias("fuel"), F.count(F.lit(1)).alias("n"))
     fuel = per_id.join(equipment.select("equipment_id", "mine_id"), "equipment_id") \
         .groupBy("mine_id", "month").agg(F.sum("fuel").alias("fuel_litres"))
     tons = logs.groupBy("mine_id", month_start(F.col("date")).alias("month")).agg(
         F.sum(clamp_negative(F.col("tons_extracted"))).alias("production_tons"))
     both = fuel.join(tons, ["mine_id", "month"], "full")
-    litres = F.col("fuel_litres").cast("double")
+    litres = from_micros(F.col("fuel_litres"))
     t = F.col("production_tons").cast("double")
     return both.select(
         "mine_id", "month", litres.alias("fuel_litres"), t.alias("production_tons"),
@@ -227,5 +227,5 @@ def mine_equipment_usage(sensors: DataFrame, equipment: DataFrame) -> DataFrame:
     return daily.select(
         "mine_id", "date",
         F.coalesce(floor_share_percent(F.col("active"), rows), F.lit(0.0)).alias("equipment_utilization"),
-        F.floor(F.col("fuel")).alias("fuel"),
+        floor_micros(F.col("fuel")).alias("fuel"),
     )
