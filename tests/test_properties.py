@@ -39,10 +39,10 @@ def test_shortcut_equals_grid(spark, odd):
 
 def test_gap_fill_idempotent_on_non_null_ids(spark, odd):
     sensors = SourceTables(spark, odd).equipment_sensors.filter(F.col("equipment_id").isNotNull())
-    once = rd.gap_fill(sensors).drop("date")
-    twice = rd.gap_fill(once).filter(F.col("status") != "unknown").drop("date")
-    assert once.count() == rd.gap_fill(once).count()
-    assert once.exceptAll(once).count() == 0 and twice.count() <= once.count()
+    once = rd.gap_fill(sensors)
+    twice = rd.gap_fill(once.drop("date"))
+    assert twice.count() == once.count()
+    assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
 
 
 def test_clean_and_quarantine_partition_candidates(spark, small):
