@@ -22,7 +22,7 @@ from seamline.plans import weather as wp
 from seamline.sources.tables import SourceTables
 from seamline.warehouse import GOLD, Warehouse
 
-# Reference date for planning weather requests.
+# The day as of which weather requests are planned.
 DEFAULT_AS_OF = dt.date(2026, 3, 1)
 # Seed of the reproducible production sample.
 DEFAULT_SAMPLE_SEED = 42
