@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamline.llm import packing, phrase_index, secret_ledger, simhash, toxicity
+from seamline.llm import packing, phrase_index, repeats, secret_ledger, simhash, toxicity
 from seamline.llm.storage import shared_path
 from seamline.sources.tables import read_table
 
@@ -62,6 +62,14 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of every document without passages of 400 bytes or more that occur elsewhere too."""
+    found = repeats.remove_repeats(read_table(spark, sf_dir, "documents"), length=400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, sf_dir, "documents"), packing.tokenizer_text(), keep_ids=False)
