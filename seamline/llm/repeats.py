@@ -177,14 +177,18 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     hashed = stored(_hashed(documents, id_col, text_col, length), "repeats-runs")
     listed = hashed.select("row", F.explode("runs").alias("run")).select("row", "run.*")
-    distinct = stored(listed.groupBy("anchor", "whole").agg(
-        F.count("*").alias("copies"), F.min(F.struct("row", "start", "end")).alias("first")), "repeats-distinct")
-    # One copy stands for all; it is listed where its anchor also has runs of other bytes.
-    unclear = distinct.join(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchor")
-    sorted_suffixes = (_listed(hashed, unclear.select("first.*"), length)
+    anchors = (listed.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("whole") == F.max("whole")).alias("alike"))
+               .where("n > 1").select("anchor", "alike"))
+    repeated = stored(listed.join(anchors, "anchor"), "repeats-found")
+    # Where an anchor has runs of different bytes, one run stands for all its copies.
+    distinct = repeated.where("not alike").groupBy("anchor", "whole").agg(
+        F.count("*").alias("copies"), F.min(F.struct("row", "start", "end")).alias("first"))
+    distinct = stored(distinct, "repeats-distinct")
+    sorted_suffixes = (_listed(hashed, distinct.select("first.*"), length)
                        .repartitionByRange("lead", "hash").sortWithinPartitions("lead", "hash"))
     single = sorted_suffixes.mapInArrow(_equal_neighbours, "row long, start long")
-    whole = listed.join(distinct.where("copies > 1").select("anchor", "whole"), ["anchor", "whole"])
+    whole = repeated.where("alike").select("row", "start", "end").unionByName(
+        repeated.where("not alike").join(distinct.where("copies > 1"), ["anchor", "whole"]).select("row", "start", "end"))
     covered = (whole.select("row", "start", (F.col("end") + length - 1).alias("end"))
                .unionByName(single.select("row", "start", (F.col("start") + length).alias("end"))))
     covered = covered.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
