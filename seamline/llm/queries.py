@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamline.llm import packing, phrase_index, repeats, secret_ledger, simhash, toxicity
+from seamline.llm import packing, phrase_index, repeats, secret_ledger, simhash, topk, toxicity, warc
 from seamline.llm.storage import shared_path
 from seamline.sources.tables import read_table
 
@@ -70,6 +70,19 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
                         F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector."""
+    return topk.top_k(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page as read back from web archives that were written from all pages."""
+    path = shared_path(spark, "archives")
+    warc.write_archives(read_table(spark, sf_dir, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, sf_dir, "documents"), packing.tokenizer_text(), keep_ids=False)
