@@ -20,7 +20,7 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,18 +91,17 @@ def runs(text: bytes, length: int) -> np.ndarray:
 
 
 def suffixes(text: bytes, wanted: np.ndarray, length: int) -> np.ndarray:
-    """Start, leading eight bytes and hash of ``length`` bytes for every start in the runs ``wanted``."""
+    """Start, leading four bytes and hash of ``length`` bytes for every start in the runs ``wanted``."""
     found = [np.zeros((0, 3), np.int64)]
     for first, data in _parts(text, length):
         own = wanted[(wanted[:, 0] >= first) & (wanted[:, 0] < first + PART)] - first
         if len(own):
             n = own[:, 1] - own[:, 0]
             starts = np.repeat(own[:, 0] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            lead = np.zeros(len(starts), np.uint64)
-            for k in range(min(8, length)):
-                lead = lead << np.uint64(8) | data[starts + k].astype(np.uint64)
-            lead ^= np.uint64(1 << 63)  # keeps the order of bytes in signed numbers
-            found.append(np.stack([first + starts, lead.view(np.int64),
+            lead = np.zeros(len(starts), np.int64)
+            for k in range(min(4, length)):
+                lead = lead << 8 | data[starts + k]
+            found.append(np.stack([first + starts, lead,
                                    Hashes(data, PART + length).of(starts, starts + length).view(np.int64)], 1))
     return np.concatenate(found)
 
@@ -111,9 +110,9 @@ def _structs(columns: np.ndarray, fields: list[str]) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(x) for x in columns.T], fields)
 
 
-def _hashed(documents: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
-    """Every row with a number of its own, its compressed text and its runs."""
-    schema = T.StructType([T.StructField("id", documents.schema[id_col].dataType),
+def _hashed(documents: DataFrame, id_col: str, text_col: str, length: int, scope: Column) -> DataFrame:
+    """Every row with a number of its own, its scope, its compressed text and its runs."""
+    schema = T.StructType([T.StructField("id", documents.schema[id_col].dataType), T.StructField("scope", T.LongType()),
                            T.StructField("packed", T.BinaryType()), T.StructField("runs", T.ArrayType(RUN))])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,15 +120,15 @@ def _hashed(documents: DataFrame, id_col: str, text_col: str, length: int) -> Da
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some = batch.slice(at, 500)
-                texts = [x or b"" for x in some.column(1).to_pylist()]
-                found = [runs(x, length) for x in texts]
+                texts = [x or b"" for x in some.column(2).to_pylist()]
+                found = [runs(x, length) ^ [0, 0, own, own] for x, own in zip(texts, some.column(1).to_pylist())]
                 offsets = np.concatenate(([0], np.cumsum([len(x) for x in found])))
                 yield pa.RecordBatch.from_arrays(
-                    [some.column(0), pa.array([pack.compress(x) for x in texts], pa.binary()),
+                    [*some.columns[:2], pa.array([pack.compress(x) for x in texts], pa.binary()),
                      pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                               _structs(np.concatenate(found), RUN.names))], names=schema.names)
 
-    return (documents.select(id_col, F.col(text_col).cast("binary")).mapInArrow(work, schema)
+    return (documents.select(id_col, scope.alias("scope"), F.col(text_col).cast("binary")).mapInArrow(work, schema)
             .withColumn("row", F.monotonically_increasing_id()))
 
 
@@ -138,13 +137,14 @@ def _listed(texts: DataFrame, unclear: DataFrame, length: int) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor()
         for batch in batches:
-            for row, packed, wanted in zip(*(x.to_pylist() for x in batch.columns)):
+            for row, scope, packed, wanted in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3, 4))):
                 found = suffixes(unpack.decompress(packed), np.array([(x["start"], x["end"]) for x in wanted]), length)
+                found ^= [0, 0, scope]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), row)), *map(pa.array, found.T)],
                                                  names=["row", "start", "lead", "hash"])
 
     wanted = unclear.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("wanted"))
-    return (texts.select("row", "packed").join(wanted, "row")
+    return (texts.join(wanted, "row")
             .mapInArrow(work, "row long, start long, lead long, hash long"))
 
 
@@ -167,24 +167,29 @@ def _equal_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   length: int = 400) -> DataFrame:
+                   length: int = 400, scope_col: str | None = None) -> DataFrame:
     """Every text without the bytes covered by a string of ``length`` bytes that also starts elsewhere.
 
     Columns: the id, ``n_bytes`` of the UTF-8 text, ``spans`` (the removed byte
     ranges [start, end), maximal and ascending) and ``kept`` (the remaining
     bytes; a cut may fall inside a character).  All copies go, the first one
     too.  Null texts are empty; repeated rows count as copies of each other.
+    With ``scope_col``, only strings of rows with the same value there count.
     """
-    hashed = stored(_hashed(documents, id_col, text_col, length), "repeats-runs")
+    scope = F.xxhash64(scope_col) if scope_col else F.lit(0).cast("long")
+    hashed = stored(_hashed(documents, id_col, text_col, length, scope), "repeats-runs")
+    # Both joins with the texts shuffle these same columns, which Spark then does once.
+    texts = hashed.where("row is not null").select("row", "id", "scope", "packed")
     listed = hashed.select("row", F.explode("runs").alias("run")).select("row", "run.*")
     anchors = (listed.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("whole") == F.max("whole")).alias("alike"))
                .where("n > 1").select("anchor", "alike"))
-    repeated = stored(listed.join(anchors, "anchor"), "repeats-found")
+    # Stored first, so that Spark can split the join where very many runs share an anchor.
+    repeated = stored(listed.join(stored(anchors, "repeats-anchors"), "anchor"), "repeats-found")
     # Where an anchor has runs of different bytes, one run stands for all its copies.
     distinct = repeated.where("not alike").groupBy("anchor", "whole").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "start", "end")).alias("first"))
     distinct = stored(distinct, "repeats-distinct")
-    sorted_suffixes = (_listed(hashed, distinct.select("first.*"), length)
+    sorted_suffixes = (_listed(texts, distinct.select("first.*"), length)
                        .repartitionByRange("lead", "hash").sortWithinPartitions("lead", "hash"))
     single = sorted_suffixes.mapInArrow(_equal_neighbours, "row long, start long")
     whole = repeated.where("alike").select("row", "start", "end").unionByName(
@@ -223,5 +228,5 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                                               _structs(np.concatenate(spans), span.names)),
                      pa.array(kept, pa.binary())], names=schema.names)
 
-    return hashed.select("row", "id", "packed").join(covered, "row", "left").select("id", "packed", "covered") \
+    return texts.join(covered, "row", "left").select("id", "packed", "covered") \
         .mapInArrow(cut, schema)
