@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamline.llm import packing, phrase_index, repeats, secret_ledger, simhash, topk, toxicity, warc
+from seamline.llm import main_text, packing, phrase_index, repeats, secret_ledger, simhash, topk, toxicity, warc
 from seamline.llm.storage import shared_path
 from seamline.sources.tables import read_table
 
@@ -83,6 +83,12 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
 
 
+def article_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return main_text.main_text(read_table(spark, sf_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, sf_dir, "documents"), packing.tokenizer_text(), keep_ids=False)
