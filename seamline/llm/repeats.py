@@ -178,7 +178,7 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     scope = F.xxhash64(scope_col) if scope_col else F.lit(0).cast("long")
     hashed = stored(_hashed(documents, id_col, text_col, length, scope), "repeats-runs")
-    # Both joins with the texts shuffle these same columns, which Spark then does once.
+    # Both joins with the texts take all of these columns, so that Spark shuffles them once for both.
     texts = hashed.where("row is not null").select("row", "id", "scope", "packed")
     listed = hashed.select("row", F.explode("runs").alias("run")).select("row", "run.*")
     anchors = (listed.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("whole") == F.max("whole")).alias("alike"))
@@ -208,7 +208,7 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some, sizes, spans, kept = batch.slice(at, 500), [], [], []
-                for packed, ranges in zip(some.column(1).to_pylist(), some.column(2)):
+                for packed, ranges in zip(some.column(3).to_pylist(), some.column(4)):
                     text = unpack.decompress(packed)
                     removed = np.zeros((0, 2), np.int64)
                     if ranges.is_valid:
@@ -223,10 +223,9 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                     kept.append(text)
                 offsets = np.concatenate(([0], np.cumsum([len(x) for x in spans])))
                 yield pa.RecordBatch.from_arrays(
-                    [some.column(0), pa.array(sizes, pa.int64()),
+                    [some.column(1), pa.array(sizes, pa.int64()),
                      pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                               _structs(np.concatenate(spans), span.names)),
                      pa.array(kept, pa.binary())], names=schema.names)
 
-    return texts.join(covered, "row", "left").select("id", "packed", "covered") \
-        .mapInArrow(cut, schema)
+    return texts.join(covered, "row", "left").mapInArrow(cut, schema)
