@@ -30,12 +30,19 @@ def lookback_start(start_date: Column, as_of: dt.date | str, lookback_days: int
     return F.greatest(start_date.cast("date"), oldest)
 
 
+def plain_decimal(value: Column) -> Column:
+    """A double as decimal text without an exponent, shortest for ordinary coordinates."""
+    text = value.cast("string")
+    long_text = F.regexp_replace(value.cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.when(text.contains("E"), long_text).otherwise(text)
+
+
 def request_url(latitude: Column, longitude: Column, timezone: Column, start: Column, end: Column,
                 endpoint: str = WEATHER_ENDPOINT) -> Column:
     """The daily-weather request URL of one site and window."""
     return F.concat(
-        F.lit(f"{endpoint}?latitude="), latitude.cast("string"),
-        F.lit("&longitude="), longitude.cast("string"),
+        F.lit(f"{endpoint}?latitude="), plain_decimal(latitude),
+        F.lit("&longitude="), plain_decimal(longitude),
         F.lit("&daily=" + ",".join(DAILY_VARIABLES)),
         F.lit("&timezone="), F.replace(timezone, F.lit("/"), F.lit("%2F")),
         F.lit("&past_days=0&start_date="), F.date_format(start, "yyyy-MM-dd"),

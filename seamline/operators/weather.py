@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from seamline.functions.weather import classify_rain
 
@@ -35,14 +36,29 @@ BODY_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in BODY_MEMBERS)
 HTTP_OK = 200
 
 
-def flatten_body(body: Column) -> Column:
+def flatten_body(body: Column, schema: str | StructType = BODY_SCHEMA) -> Column:
     """The body's top-level members as a struct; objects stay JSON text.
 
     One JSON parse per row; members absent from the body (error bodies)
     are NULL.  Nested members are copied verbatim, so arrays keep their
     order and their null elements.
     """
-    return F.from_json(body, BODY_SCHEMA)
+    return F.from_json(body, schema)
+
+
+def body_schema(responses: DataFrame) -> StructType:
+    """Every top-level member of the bodies; those without a declared type are text.
+
+    Names that differ in case alone are one member.
+    """
+    declared = StructType.fromDDL(BODY_SCHEMA)
+    found = responses.select(F.explode(F.json_object_keys("body")).alias("name")).distinct()
+    known = {f.name.lower() for f in declared}
+    for name in sorted(r["name"] for r in found.collect()):
+        if name.lower() not in known:
+            known.add(name.lower())
+            declared.add(name, StringType())
+    return declared
 
 
 def parse_daily(daily_json: Column) -> Column:

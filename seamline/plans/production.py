@@ -8,7 +8,7 @@ every rounded value is rounded down exactly (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seamline.functions.numeric import clamp_negative, floor_quotient
@@ -194,38 +194,33 @@ def production_log_split(logs: DataFrame, mines: DataFrame) -> tuple[DataFrame,
     return good, bad
 
 
-def production_sigma_clip(daily: DataFrame, sigmas: float = 3.0, max_rounds: int = 100) -> DataFrame:
+def production_sigma_clip(daily: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Flag outlier days by repeated sigma clipping of daily totals.
 
     Each round computes the mean and population deviation of the days not
     yet flagged and flags those further than ``sigmas`` deviations away;
-    it stops after a round that flags nothing.  The state between rounds
-    is only the list of (mean, deviation) pairs, so each round is one
-    aggregate over the daily table and no lineage accumulates.
+    it stops after a round that flags nothing.  The daily totals, one row per
+    date, are kept between rounds, and each round is one aggregate over them.
     """
-    days = daily.filter(F.col("total_production_daily").isNotNull()).select("date", "total_production_daily")
+    days = daily.filter(F.col("total_production_daily").isNotNull()).select("date", "total_production_daily").cache()
     x = F.col("total_production_daily")
     bounds: list[tuple[float, float]] = []
 
-    def flagged_round() -> F.Column:
-        expr = F.lit(None).cast("int")
-        for k in range(len(bounds), 0, -1):
-            mean, dev = bounds[k - 1]
-            hit = (F.lit(dev) > 0) & (F.abs(x - F.lit(mean)) > F.lit(sigmas * dev))
-            expr = F.when(hit, F.lit(k)).otherwise(expr)
-        return expr
+    def flagging() -> Column:
+        """The rounds, as (round, mean, limit), that flag a day."""
+        rounds = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(mean).alias("mean"), F.lit(limit).alias("limit"))
+                           for k, (mean, limit) in enumerate(bounds, 1)])
+        return F.filter(rounds, lambda b: F.abs(x - b["mean"]) > b["limit"])
 
-    for _ in range(max_rounds):
-        kept = days.filter(flagged_round().isNull())
+    before = None
+    while True:
+        kept = days.filter(F.size(flagging()) == 0) if bounds else days
         stats = kept.agg(F.avg(x).alias("m"), F.stddev_pop(x).alias("s"), F.count(F.lit(1)).alias("n")).first()
-        if stats is None or not stats["n"] or stats["s"] is None or stats["s"] == 0:
+        if stats["n"] == before or not stats["s"]:
             break
-        mean, dev = float(stats["m"]), float(stats["s"])
-        newly = kept.filter(F.abs(x - F.lit(mean)) > F.lit(sigmas * dev)).limit(1).count()
-        if newly == 0:
-            break
-        bounds.append((mean, dev))
-    rnd = flagged_round()
+        before = stats["n"]
+        bounds.append((float(stats["m"]), sigmas * float(stats["s"])))
+    rnd = F.get(flagging(), F.lit(0))["k"] if bounds else F.lit(None).cast("int")
     return days.select("date", "total_production_daily", rnd.isNotNull().alias("outlier"), rnd.alias("round"))
 
 

@@ -19,7 +19,7 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.operators.weather import BODY_MEMBERS, daily_weather_from_landed, flatten_body
+from seamline.operators.weather import body_schema, daily_weather_from_landed, flatten_body
 from seamline.plans import metrics
 from seamline.warehouse import BRONZE, GOLD, Warehouse
 
@@ -34,12 +34,16 @@ CANDIDATE_TABLE = f"{GOLD}.daily_production_metrics_candidates"
 
 
 def weather_landing(responses: DataFrame) -> DataFrame:
-    """Responses with the body replaced by one column per top-level member."""
-    body = flatten_body(F.col("body"))
-    return responses.select(
-        "request_id", "site_id", "fetched_at", "status",
-        *[body.getField(name).alias(name) for name, _ in BODY_MEMBERS],
-    )
+    """Responses with the body replaced by one column per top-level member.
+
+    The members are those found in the bodies; one that is named like a column
+    of the response gets the prefix ``body_``.
+    """
+    own = ["request_id", "site_id", "fetched_at", "status"]
+    schema = body_schema(responses)
+    body = flatten_body(F.col("body"), schema)
+    return responses.select(*own, *[
+        body.getField(name).alias(f"body_{name}" if name.lower() in own else name) for name in schema.names])
 
 
 def bronze_sources(sensors: DataFrame, logs: DataFrame, mines: DataFrame,
@@ -91,6 +95,9 @@ def merge_refresh(wh: Warehouse, candidates: DataFrame) -> DataFrame:
     staged = wh.table(CANDIDATE_TABLE)
     good = metrics.clean(staged)
     bad = metrics.quarantine(staged)
-    wh.merge_by_key(QUARANTINE_TABLE, bad, "date", retract=good)
-    wh.merge_by_key(GOLD_TABLE, good, "date", retract=bad)
+    # A date leaves one table before it enters the other, so that a stop in between never leaves it in both.
+    wh.delete_matching(GOLD_TABLE, bad, "date")
+    wh.delete_matching(QUARANTINE_TABLE, good, "date")
+    wh.merge_by_key(QUARANTINE_TABLE, bad, "date")
+    wh.merge_by_key(GOLD_TABLE, good, "date")
     return wh.table(GOLD_TABLE)

@@ -6,7 +6,7 @@ warehouse root (by default the session's ``spark.sql.warehouse.dir``).
 
 Write modes:
 
-* :meth:`Warehouse.replace` -- drop and recreate, schema included;
+* :meth:`Warehouse.replace` -- a new table in place of the old, schema included;
 * :meth:`Warehouse.append` -- insert rows, matching columns by name;
 * :meth:`Warehouse.create_ignore` -- create empty from a schema unless present;
 * :meth:`Warehouse.publish` -- write a new version beside the old one and
@@ -18,7 +18,7 @@ Write modes:
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,6 +80,8 @@ def with_audit(df: DataFrame) -> DataFrame:
 class Warehouse:
     spark: SparkSession
     root: str | None = None
+    _written: dict[str, str] = field(default_factory=dict, init=False, repr=False)
+    _replaced: list[str] = field(default_factory=list, init=False, repr=False)
 
     def __post_init__(self) -> None:
         if self.root is None:
@@ -99,52 +101,63 @@ class Warehouse:
         return self.spark.catalog.tableExists(name)
 
     def table(self, name: str) -> DataFrame:
-        """Read a table by its layer-qualified name."""
-        return self.spark.table(name)
+        """Read a table by its layer-qualified name.
 
-    # -- write modes --------------------------------------------------------
-    def _writer(self, df: DataFrame, mode: str, path: str):
-        return df.write.mode(mode).format("parquet").option("path", path)
+        A table that this object has written is read as it wrote it, also when
+        another run has replaced it since.
+        """
+        version = self._written.get(name)
+        return self.spark.read.parquet(version) if version else self.spark.table(name)
 
+    # -- write modes --------------------------------------------------------
     def replace(self, name: str, df: DataFrame) -> None:
-        """Drop and recreate ``name`` from ``df``, schema included.
-
-        ``df`` must not read ``name`` itself; use :meth:`publish` for that.
-        """
-        self.ensure_layer(name.split(".", 1)[0])
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self._writer(df, "overwrite", self.location(name)).saveAsTable(name)
+        """Drop and recreate ``name`` from ``df``, schema included; see :meth:`publish`."""
+        self.publish(name, df)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Insert rows into an existing table, matching columns by name."""
         target = self.spark.table(name).columns
-        self._writer(df.select(*[F.col(f"`{c}`") for c in target]), "append", self.location(name)) \
-            .saveAsTable(name)
+        df.select(*[F.col(f"`{c}`") for c in target]).write.insertInto(name)
 
     def create_ignore(self, name: str, schema: T.StructType) -> None:
         """Create ``name`` empty with ``schema`` unless it already exists."""
         self.ensure_layer(name.split(".", 1)[0])
-        if self.exists(name):
-            return
-        empty = self.spark.createDataFrame([], schema)
-        self._writer(empty, "ignore", self.location(name)).saveAsTable(name)
+        if not self.exists(name):
+            self.publish(name, self.spark.createDataFrame([], schema))
 
     def publish(self, name: str, df: DataFrame) -> None:
         """Write ``df`` as a new version of ``name`` and switch the table to it.
 
         The data is complete on storage before the catalog entry moves, so
-        readers never see a partial table, and ``df`` may read ``name``.
+        readers never see a partial table, ``df`` may read ``name``, and runs
+        that write the same table at once do not disturb each other: the table
+        ends as one of them.  Earlier versions stay until they are removed by
+        :meth:`remove_replaced` or with the storage's own tools.
         """
-        layer = name.split(".", 1)[0]
-        self.ensure_layer(layer)
+        self.ensure_layer(name.split(".", 1)[0])
         version = f"{self.location(name)}/_v_{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(version)
-        if self.exists(name) and self._same_schema(name, version):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
-            self.spark.catalog.refreshTable(name)
-        else:
+        if self.exists(name) and not self._same_schema(name, version):
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.catalog.createTable(name, path=version, source="parquet")
+        columns = self.spark.read.parquet(version).schema.toDDL()
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING PARQUET LOCATION '{version}'")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        self.spark.catalog.refreshTable(name)
+        if name in self._written:
+            self._replaced.append(self._written[name])
+        self._written[name] = version
+
+    def remove_replaced(self) -> int:
+        """Delete the versions that this object wrote and has replaced since; returns their number.
+
+        Nothing may still read them.
+        """
+        jvm, conf = self.spark._jvm, self.spark._jsparkSession.sessionState().newHadoopConf()
+        removed = len(self._replaced)
+        while self._replaced:
+            path = jvm.org.apache.hadoop.fs.Path(self._replaced.pop())
+            path.getFileSystem(conf).delete(path, True)
+        return removed
 
     def _same_schema(self, name: str, version: str) -> bool:
         old = self.spark.table(name).schema
@@ -163,15 +176,15 @@ class Warehouse:
         NULL keys never match and repeated keys delete nothing extra
         (anti-join semantics).
         """
-        remaining = self.spark.table(name).join(keys.select(key).filter(F.col(key).isNotNull()), key, "left_anti")
-        self.publish(name, remaining.select(*self.spark.table(name).columns))
+        remaining = self.table(name).join(keys.select(key).filter(F.col(key).isNotNull()), key, "left_anti")
+        self.publish(name, remaining.select(*self.table(name).columns))
 
     def merge_by_key(self, name: str, updates: DataFrame, key: str | Sequence[str],
                      retract: DataFrame | None = None) -> None:
         """Upsert ``updates`` into ``name`` by ``key``; also drop rows whose
         key appears in ``retract``.  The table is rewritten as a new version."""
         keys = [key] if isinstance(key, str) else list(key)
-        current = self.spark.table(name)
+        current = self.table(name)
         gone = updates.select(*keys)
         if retract is not None:
             gone = gone.unionByName(retract.select(*keys))
@@ -188,5 +201,5 @@ class Warehouse:
         for table, df in sources.items():
             name = f"{layer}.{table}"
             self.replace(name, with_audit(normalize_types(df)))
-            counts.append((table, self.spark.table(name).count()))
+            counts.append((table, self.table(name).count()))
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
