@@ -21,7 +21,7 @@ class WordEncoder:
     once and looked up afterwards.  Other tokenizers get whole texts.
     """
 
-    def __init__(self, tokenizer_json: str, kept_words: int = 2_000_000):
+    def __init__(self, tokenizer_json: str, kept_words: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -46,9 +46,8 @@ class WordEncoder:
         """
         parts = {}
         for w in words:
-            end = w[-1:] if w[-1:] in (",", ".") and w[:-1].isalpha() else ""
-            stem = w[:-1] if end else w
-            parts[w] = (stem.lower() if self._lowers and stem.isalpha() and "\u03a3" not in stem else stem, end)
+            stem, end = (w[:-1], w[-1]) if w[-1:] in (",", ".") and w[:-1].isalpha() else (w, "")
+            parts[w] = (stem.lower() if self._lowers and "\u03a3" not in stem and (end or w.isalpha()) else stem, end)
         found = {x: self._known.get(x) for pair in parts.values() for x in pair}
         new = [x for x, ids in found.items() if ids is None]
         odd = [x for x in new if len(x) > LONGEST_KEPT or MARK in x]
