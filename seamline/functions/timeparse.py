@@ -39,6 +39,20 @@ def reading_time(text: Column) -> Column:
     return F.when(_has_reading_shape(text), text.try_cast("timestamp_ntz"))
 
 
+def any_reading_time(text: Column) -> Column:
+    """Like :func:`reading_time`, but takes ``dd/MM/yyyy HH:mm`` as well."""
+    part = lambda at, n: F.substring(text, at, n)
+    slashes = (F.length(text) == 16) & (part(3, 1) == "/") & (part(6, 1) == "/")
+    turned = F.concat(part(7, 4), F.lit("-"), part(4, 2), F.lit("-"), part(1, 2), part(11, 6), F.lit(":00"))
+    return reading_time(F.when(slashes, turned).otherwise(text))
+
+
+def wall_seconds(time: Column) -> Column:
+    """Seconds of a ``timestamp_ntz`` since 1970 by its own clock, whatever the session's time zone."""
+    return (F.unix_date(time.cast("date")).cast("long") * 86400
+            + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time))
+
+
 def is_reading_time(text: Column) -> Column:
     """True when ``text`` is a valid ``yyyy-MM-dd HH:mm:ss`` time (NULL is not)."""
     return F.coalesce(reading_time(text).isNotNull(), F.lit(False))

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from seamline.operators import readings as rd
 from seamline.operators import weather as wx
 from seamline.plans import equipment as eq
-from seamline.plans import metrics, production, refresh
+from seamline.plans import conformed, metrics, production, refresh
 from seamline.plans import weather as wp
 from seamline.sources.tables import SourceTables
-from seamline.warehouse import GOLD, Warehouse
+from seamline.warehouse import GOLD, SILVER, Warehouse
 
 # The day as of which weather requests are planned.
 DEFAULT_AS_OF = dt.date(2026, 3, 1)
@@ -182,6 +182,29 @@ def sensor_reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table(f"{GOLD}.equipment_sensors_quarantine")
 
 
+def sensor_readings_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the silver readings and those without a usable time; return the silver ones."""
+    s = _src(spark, data_dir)
+    wh = Warehouse(spark)
+    wh.replace(f"{SILVER}.equipment_sensors_rejected", conformed.rejected_readings(s.equipment_sensors))
+    wh.replace(f"{SILVER}.equipment_sensors", conformed.sensor_readings_conformed(s.equipment_sensors, s.equipment))
+    return wh.table(f"{SILVER}.equipment_sensors")
+
+
+def equipment_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _src(spark, data_dir)
+    return conformed.equipment_reliability(conformed.conformed_rows(s.equipment_sensors, s.equipment))
+
+
+def equipment_idle_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eq.equipment_idle_fuel(_src(spark, data_dir).equipment_sensors)
+
+
+def mine_fuel_per_ton_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _src(spark, data_dir)
+    return eq.mine_fuel_per_ton_daily(production.mine_daily_totals(s.production_logs), s.equipment_sensors, s.equipment)
+
+
 # -- weather ------------------------------------------------------------------
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return wx.daily_weather(_src(spark, data_dir).weather_responses)
@@ -195,6 +218,11 @@ def weather_request_plan(spark: SparkSession, data_dir: str, as_of: dt.date = DE
     return wp.weather_request_plan(_src(spark, data_dir).weather_sites, as_of)
 
 
+def weather_gap_requests(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    s = _src(spark, data_dir)
+    return wp.weather_gap_requests(s.weather_sites, wx.latest_weather(wx.daily_weather(s.weather_responses)), as_of)
+
+
 def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return wp.weather_revisions(wx.daily_weather(_src(spark, data_dir).weather_responses))
 

@@ -229,3 +229,39 @@ def mine_equipment_usage(sensors: DataFrame, equipment: DataFrame) -> DataFrame:
         F.coalesce(floor_share_percent(F.col("active"), rows), F.lit(0.0)).alias("equipment_utilization"),
         floor_micros(F.col("fuel")).alias("fuel"),
     )
+
+
+def equipment_idle_fuel(sensors: DataFrame) -> DataFrame:
+    """Per machine and week with idle readings: their number and fuel, beside all fuel of that week."""
+    idle = F.col("status") == "idle"
+    fuel = micros(F.col("fuel_consumption"))
+    weekly = counted_readings(sensors).where("equipment_id is not null") \
+        .groupBy("equipment_id", F.trunc("date", "week").alias("week")).agg(
+            F.count_if(idle).alias("idle_readings"), F.sum(F.when(idle, fuel)).alias("idle"), F.sum(fuel).alias("total"))
+    return weekly.where("idle_readings > 0").select(
+        "equipment_id", "week", "idle_readings",
+        from_micros(F.col("idle")).alias("idle_fuel"), from_micros(F.col("total")).alias("total_fuel"))
+
+
+def mine_fuel_per_ton_daily(production: DataFrame, sensors: DataFrame, equipment: DataFrame) -> DataFrame:
+    """Per mine and production date: readings, gap rows and exact fuel of the mine's machines.
+
+    ``production`` holds ``mine_id``, ``date`` and ``total_production``.  A
+    machine of the mine that reports on other days only is a gap row on every
+    day on which any machine reports.
+    """
+    usage = machine_day_usage(counted_readings(sensors))
+    observed = usage.select("date").distinct().withColumn("_observed", F.lit(True))
+    mined = usage.join(equipment.select("equipment_id", "mine_id"), "equipment_id")
+    machines = mined.groupBy("mine_id").agg(F.count_distinct("equipment_id").alias("_machines"))
+    daily = mined.groupBy("mine_id", "date").agg(
+        F.sum("readings").alias("_readings"), F.count_distinct("equipment_id").alias("_reporting"),
+        from_micros(F.sum("fuel")).alias("fuel"))
+    joined = (production.select("mine_id", "date", "total_production").join(daily, ["mine_id", "date"], "left")
+              .join(machines, "mine_id", "left").join(observed, "date", "left"))
+    zero = F.lit(0).cast("long")
+    gaps = F.coalesce("_machines", zero) - F.coalesce("_reporting", zero)
+    return joined.select(
+        "mine_id", "date", "total_production", F.coalesce("_readings", zero).alias("readings"),
+        F.when(F.col("_observed"), gaps).otherwise(zero).alias("gap_rows"), "fuel",
+        F.try_divide("fuel", "total_production").alias("fuel_per_ton"))

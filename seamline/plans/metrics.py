@@ -87,6 +87,20 @@ def quarantine_reason_counts(candidates: DataFrame) -> DataFrame:
     return per_reason.unionByName(any_row)
 
 
+def published_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Dates that differ between two versions of gold, with the metrics of both.
+
+    Row ids and load times are no difference; two NULLs are equal.
+    """
+    names = METRIC_COLUMNS[1:]
+    side = lambda df, prefix: df.select("date", F.struct(*names).alias(prefix))
+    both = side(old, "old").join(side(new, "new"), "date", "full")
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(~F.col("old").eqNullSafe(F.col("new")), "changed"))
+    return both.withColumn("change", change).where("change is not null").select(
+        "date", "change", *[F.col(f"{v}.{n}").alias(f"{v}_{n}") for n in names for v in ("old", "new")])
+
+
 def mine_daily_metrics(logs: DataFrame, sensors: DataFrame, equipment: DataFrame,
                        daily_weather_rows: DataFrame, sites: DataFrame) -> DataFrame:
     """Per mine and production date: production, grade, utilization, fuel per ton, rain class."""

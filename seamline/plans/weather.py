@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seamline.functions.timeparse import month_start
@@ -12,17 +12,34 @@ from seamline.functions.weather import lookback_start, request_url
 from seamline.operators.weather import HTTP_OK, district_sites, flatten_body, latest_weather
 
 
-def weather_request_plan(sites: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """One request per site with a non-empty window, start clamped to the lookback."""
+def _windows(sites: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """The sites with the days that may be asked for, both ends included."""
     start = lookback_start(F.col("start_date"), as_of)
     planned = sites.select("site_id", "latitude", "longitude", "timezone",
                            start.alias("start_date"), F.col("end_date").cast("date").alias("end_date"))
-    planned = planned.filter(F.col("start_date") <= F.col("end_date"))
-    return planned.select(
-        "site_id", "start_date", "end_date",
-        request_url(F.col("latitude"), F.col("longitude"), F.col("timezone"),
-                    F.col("start_date"), F.col("end_date")).alias("url"),
-    )
+    return planned.filter(F.col("start_date") <= F.col("end_date"))
+
+
+def _url() -> Column:
+    return request_url(F.col("latitude"), F.col("longitude"), F.col("timezone"),
+                       F.col("start_date"), F.col("end_date")).alias("url")
+
+
+def weather_request_plan(sites: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """One request per site with a non-empty window, start clamped to the lookback."""
+    return _windows(sites, as_of).select("site_id", "start_date", "end_date", _url())
+
+
+def weather_gap_requests(sites: DataFrame, latest: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """One request per run of days of a site's window that still lack a rain class."""
+    known = latest.where("weather_impact is not null").select("site_id", F.col("date").alias("day"))
+    days = _windows(sites, as_of).withColumn("day", F.explode(F.sequence("start_date", "end_date"))) \
+        .drop("start_date", "end_date").join(known, ["site_id", "day"], "left_anti")
+    place = F.row_number().over(Window.partitionBy("site_id").orderBy("day"))
+    runs = days.withColumn("run", F.date_sub("day", place)) \
+        .groupBy("site_id", "latitude", "longitude", "timezone", "run") \
+        .agg(F.min("day").alias("start_date"), F.max("day").alias("end_date"), F.count(F.lit(1)).alias("days"))
+    return runs.select("site_id", "start_date", "end_date", "days", _url())
 
 
 def weather_revisions(daily: DataFrame) -> DataFrame:

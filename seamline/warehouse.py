@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BRONZE = "layer_bronze"
+SILVER = "layer_silver"
 GOLD = "layer_gold"
 
 _KEPT_TYPES = (T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType,
