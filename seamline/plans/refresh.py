@@ -14,13 +14,15 @@ rerun after a stop at any point without cleanup:
 
 from __future__ import annotations
 
-from typing import Callable
+from typing import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.operators.weather import body_schema, daily_weather_from_landed, flatten_body
+from seamline.operators.weather import HTTP_OK, body_schema, daily_weather_from_landed, flatten_body
 from seamline.plans import metrics
+from seamline.sources import files, jdbc
+from seamline.sources.http import Transport, fetch_responses, urllib_transport
 from seamline.warehouse import BRONZE, GOLD, Warehouse
 
 BRONZE_SENSORS = "file_csv_equipement_sensor"
@@ -30,6 +32,8 @@ BRONZE_WEATHER = "api_daily_weather"
 
 GOLD_TABLE = f"{GOLD}.daily_production_metrics"
 QUARANTINE_TABLE = f"{GOLD}.fail_daily_production_metrics"
+FETCHED_TABLE = f"{BRONZE}.api_weather_responses"
+FETCH_FAILURES_TABLE = f"{BRONZE}.api_weather_failures"
 CANDIDATE_TABLE = f"{GOLD}.daily_production_metrics_candidates"
 
 
@@ -84,6 +88,38 @@ def full_refresh(wh: Warehouse, sources: dict[str, DataFrame], sites: DataFrame)
     return wh.table(GOLD_TABLE)
 
 
+def fetch_weather(wh: Warehouse, requests: DataFrame, transport: Transport = urllib_transport,
+                  partitions: int | None = None) -> DataFrame:
+    """Call the weather service for ``requests`` and land every response once.
+
+    Responses get a ``request_id``; those that failed are also listed, with
+    status and error, in a table of their own.
+    """
+    fetched = fetch_responses(requests, transport, partitions=partitions)
+    wh.replace(FETCHED_TABLE, fetched.select(F.xxhash64(F.uuid()).alias("request_id"), "*"))
+    landed = wh.table(FETCHED_TABLE)
+    failed = ~F.col("status").eqNullSafe(HTTP_OK)
+    wh.replace(FETCH_FAILURES_TABLE, landed.where(failed).select(
+        "request_id", "site_id", "url", "fetched_at", "status", "error"))
+    return landed
+
+
+def refresh_from_sources(wh: Warehouse, sensor_csv: str, database: str, requests: DataFrame, sites: DataFrame,
+                         transport: Transport = urllib_transport, properties: Mapping[str, str] | None = None,
+                         read_tasks: int = 8, calls_at_once: int = 4) -> DataFrame:
+    """The full refresh from the sensor CSV export, the operations database and the weather service.
+
+    ``database`` is a JDBC URL with the tables ``production_logs``, read in
+    ``read_tasks`` ranges of ``log_id``, and ``mines``.
+    """
+    sources = bronze_sources(
+        files.read_sensor_csv(wh.spark, sensor_csv),
+        jdbc.read_table_ranges(wh.spark, database, "production_logs", "log_id", read_tasks, properties),
+        jdbc.read_query(wh.spark, database, "select * from mines", properties),
+        fetch_weather(wh, requests, transport, calls_at_once))
+    return full_refresh(wh, sources, sites)
+
+
 def merge_refresh(wh: Warehouse, candidates: DataFrame) -> DataFrame:
     """Merge recomputed daily metrics into gold and quarantine by date.
 

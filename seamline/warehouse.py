@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seamline.sources.undeclared import column_types, read_text_columns, typed
+
 BRONZE = "layer_bronze"
 SILVER = "layer_silver"
 GOLD = "layer_gold"
@@ -192,6 +194,21 @@ class Warehouse:
         kept = current.join(gone.distinct(), keys, "left_anti").select(*current.columns)
         self.publish(name, kept.unionByName(updates.select(*current.columns)))
 
+    def land_undeclared(self, paths: Mapping[str, str], layer: str = BRONZE) -> DataFrame:
+        """Land CSV exports without declared columns, one table per file, with the types found.
+
+        ``paths`` maps table names to files.  Returns a row per table and column:
+        ``table_name, column_name, position, column_type, filled``.
+        """
+        report = []
+        for table, path in paths.items():
+            text = read_text_columns(self.spark, path)
+            types = column_types(text)
+            self.replace(f"{layer}.csv_{table}", typed(text, types))
+            report += [(table, *found) for found in types]
+        return self.spark.createDataFrame(
+            report, "table_name string, column_name string, position int, column_type string, filled bigint")
+
     def ingest(self, sources: Mapping[str, DataFrame], layer: str = BRONZE) -> DataFrame:
         """Land each named source as a typed, audited table of ``layer``.
 
