@@ -39,12 +39,24 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+#: What may stand between the lines of a key: no base64, or a line break as markup or source code writes it.
+_GAP = r"(?:\\+[nrt]|<br\x20?/?>|[^A-Za-z0-9+/=<\\-]|[<\\])"
+#: A private key from its first to its last line.  Without a last line of its own it ends with its base64 text: lines of
+#: 20 characters or more, of which any may be broken in two, and a shorter one behind them or at the end of the text.
+#: Possessive repeats keep long keys off the stack and the search linear.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}*+(?:Proc-Type:\x20*4,ENCRYPTED|DEK-Info:\x20*[A-Z0-9-]+,[0-9A-Fa-f]+))*+"
+    rf"(?:(?:{_GAP}*+(?:[A-Za-z0-9+/=]{{1,19}}{_GAP}++)?[A-Za-z0-9+/=]{{20,}}+)++(?:{_GAP}++[A-Za-z0-9+/=]++)?+"
+    rf"|{_GAP}*+[A-Za-z0-9+/=]++\s*+\z)?+)")
+
 #: In the order in which findings with the same start are listed.
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18, "AKIA"),
     Rule("hex", r"[0-9a-f]{16,}", 0, 16),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1, "PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, 0, 1, "PRIVATE KEY-----", version=2),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 40, "_"),
 )
 
