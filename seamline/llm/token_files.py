@@ -1,7 +1,8 @@
 """Token counts of documents in flat token files that have no index.
 
 A token file is a run of little-endian ids; an end-of-document id closes each
-document.  Files are searched block by block, all ids of a block at once.  A
+document.  Files are searched block by block, all ids of a block at once, and
+tasks read only the byte ranges of their own blocks, however large a file is.  A
 document may go on over any number of blocks, so every block reports the tokens
 behind its last separator, and a prefix scan over a file's blocks adds them to
 the document that the next separator closes.
@@ -9,15 +10,43 @@ the document that the next separator closes.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Ids that are searched at a time.
 BLOCK = 1 << 20
+#: Bytes that a task reads, about.
+TASK_BYTES = 1 << 25
+
+
+@lru_cache(maxsize=16)
+def _store(root: str) -> tuple[fs.FileSystem, str]:
+    if root == "file:":
+        return fs.LocalFileSystem(), ""
+    store, path = fs.FileSystem.from_uri(root.replace("s3a://", "s3://") + "/")
+    return store, path.rstrip("/")
+
+
+def _located(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark lists it, and the file's name there."""
+    scheme, rest = path.split(":", 1)
+    host, name = rest[2:].split("/", 1) if rest.startswith("//") else ("", rest.lstrip("/"))
+    store, top = _store(f"{scheme}://{host}" if scheme != "file" else "file:")
+    return store, f"{top}/{name}"
+
+
+def _reachable(path: str) -> bool:
+    try:
+        store, name = _located(path)
+        return store.get_file_info(name).is_file
+    except (OSError, pa.ArrowException):
+        return False
 
 
 def count_tokens(spark: SparkSession, path: str, separator: int, width: int = 2, block: int = BLOCK) -> DataFrame:
@@ -27,29 +56,53 @@ def count_tokens(spark: SparkSession, path: str, separator: int, width: int = 2,
     (ids before it) and ``n_tokens`` (without the separator).  ``width`` is the
     number of bytes of an id.  Two separators in a row enclose an empty
     document; ids behind the last separator are a document too.  A file whose
-    size is no multiple of ``width`` is refused.
+    size is no multiple of ``width`` is refused.  Only in stores that pyarrow
+    cannot open does Spark load files whole, which it refuses from 2 GB on.
     """
     kind = np.dtype(f"<u{width}")
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    step = block * width
+
+    def searched(file: str, size: int, at: int, data: pa.Buffer) -> pa.RecordBatch:
+        if size % width:
+            raise ValueError(f"{file}: {size} bytes are no whole number of ids")
+        if data.size != min(step, size - at):
+            raise ValueError(f"{file}: ends before its {size} bytes")
+        ids = np.frombuffer(data, kind)
+        ends = np.flatnonzero(ids == separator)
+        lengths = np.diff(ends, prepend=-1) - 1
+        rest = len(ids) - (ends[-1] + 1 if len(ends) else 0)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([file]), pa.array([at // step]), pa.array([at // width]), pa.array([int(rest)]),
+             pa.array([at + data.size == size]), pa.array([lengths], pa.list_(pa.int64()))],
+            names=["file", "block", "at", "rest", "last", "lengths"])
+
+    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(len(batch)):
-                data = batch.column(1)[i].as_buffer()
-                if data.size % width:
-                    raise ValueError(f"{batch.column(0)[i]}: {data.size} bytes are no whole number of ids")
-                ids = np.frombuffer(data, kind)
-                for number, at in enumerate(range(0, len(ids), block)):
-                    some = ids[at:at + block]
-                    ends = np.flatnonzero(some == separator)
-                    lengths = np.diff(ends, prepend=-1) - 1
-                    rest = len(some) - (ends[-1] + 1 if len(ends) else 0)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(i, 1), pa.array([number]), pa.array([at]), pa.array([int(rest)]),
-                         pa.array([at + len(some) == len(ids)]), pa.array([lengths], pa.list_(pa.int64()))],
-                        names=["file", "block", "at", "rest", "last", "lengths"])
-
-    found = (spark.read.format("binaryFile").load(path).select("path", "content")
-             .mapInArrow(search, "file string, block long, at long, rest long, last boolean, lengths array<long>"))
+            for file, size, at in zip(*(x.to_pylist() for x in batch.columns)):
+                store, name = _located(file)
+                with store.open_input_file(name) as f:
+                    f.seek(at)
+                    data = f.read_buffer(min(step, size - at))
+                yield searched(file, size, at, data)
+
+    def cut_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                data = content.as_buffer()
+                for at in range(0, data.size, step):
+                    yield searched(file, data.size, at, data.slice(at, min(step, data.size - at)))
+
+    schema = "file string, block long, at long, rest long, last boolean, lengths array<long>"
+    files = spark.read.format("binaryFile").load(path).where("length > 0")
+    known = files.agg(F.min("path").alias("path"), F.sum("length").alias("size")).first()
+    if known["path"] is None or _reachable(known["path"]):
+        starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(step).cast("long")))
+        # Spark lists a file in one task; its blocks are dealt out to as many as its size asks for.
+        found = (files.select("path", "length", starts.alias("at")).repartition(-(-(known["size"] or 1) // TASK_BYTES))
+                 .mapInArrow(read_ranges, schema))
+    else:
+        found = files.select("path", "content").mapInArrow(cut_contents, schema)
     in_order = Window.partitionBy("file").orderBy("block")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     closed = F.size("lengths") > 0

@@ -30,3 +30,21 @@ def test_broken_ids_are_refused(spark, tmp_path):
     (tmp_path / "part-0").write_bytes(b"123")
     with pytest.raises(Exception, match="whole number of ids"):
         count_tokens(spark, str(tmp_path), separator=0).collect()
+
+
+@pytest.mark.parametrize("store", ["local", "viewfs"])
+def test_files_over_the_size_that_spark_loads_and_stores_of_its_own(spark, tmp_path, store):
+    (tmp_path / "a b%20c").write_bytes(struct.pack("<6H", 5, 0, 5, 5, 5, 0))
+    path = str(tmp_path)
+    settings = {"spark.sql.sources.binaryFile.maxLength": "11"}
+    if store != "local":
+        # Such files are still loaded whole.
+        path, settings = "viewfs://tokens/data", {"fs.viewfs.mounttable.tokens.link./data": f"file://{tmp_path}"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        got = count_tokens(spark, path, separator=0, block=2).collect()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert sorted(tuple(r[1:]) for r in got) == [(0, 0, 1), (1, 2, 3)]
