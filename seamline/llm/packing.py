@@ -110,7 +110,7 @@ def best_fit(counts: dict[int, int], window: int) -> np.ndarray:
 
 
 def pieces(documents: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
-           window: int = 2048, separator: int = 1, keep_ids: bool = True) -> DataFrame:
+           window: int = 2048, separator: int = 1) -> DataFrame:
     """Every document's token ids, cut into windows.
 
     Columns: the id, ``start`` (ids before the piece), ``length``,
@@ -120,9 +120,7 @@ def pieces(documents: DataFrame, tokenizer_json: str, id_col: str = "doc_id", te
     kind = documents.schema[id_col].dataType
     fields = [T.StructField(id_col, kind), T.StructField("start", T.LongType()),
               T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType()),
-              T.StructField("doc_tokens", T.LongType())]
-    if keep_ids:
-        fields.append(T.StructField("ids", T.BinaryType()))
+              T.StructField("doc_tokens", T.LongType()), T.StructField("ids", T.BinaryType())]
     schema = T.StructType(fields)
     end = np.array([separator], "<u4").tobytes()
 
@@ -143,7 +141,7 @@ def pieces(documents: DataFrame, tokenizer_json: str, id_col: str = "doc_id", te
                         piece = ids[start:start + 4 * window]
                         owner.append(first + i)
                         rows.append((start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))
-                columns = [pa.array(x) for x in list(zip(*rows))[:4 + keep_ids]]
+                columns = [pa.array(x) for x in zip(*rows)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(owner)), *columns], names=schema.names)
 
@@ -192,7 +190,7 @@ def tokenizer_text(folder: str | None = None, name: str = "word_bpe_49k.json") -
 
 
 def pack_documents(documents: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
-                   window: int = 2048, separator: int = 1, keep_ids: bool = True) -> DataFrame:
+                   window: int = 2048, separator: int = 1) -> DataFrame:
     """Cut and pack whole documents; see :func:`pieces` and :func:`pack`."""
-    cut = stored(pieces(documents, tokenizer_json, id_col, text_col, window, separator, keep_ids), "packing-pieces")
+    cut = stored(pieces(documents, tokenizer_json, id_col, text_col, window, separator), "packing-pieces")
     return pack(cut, id_col, window)

@@ -91,4 +91,4 @@ def article_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, sf_dir, "documents"), packing.tokenizer_text(), keep_ids=False)
+    return packing.pack_documents(read_table(spark, sf_dir, "documents"), packing.tokenizer_text()).drop("ids")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from seamline.llm import packing
+from seamline.llm import packing, queries
 
 
 def plain_best_fit(lengths, window):
@@ -73,6 +73,14 @@ def test_every_id_lies_in_one_piece(spark):
         assert sum(n for _, n in own) <= 32
 
 
+def test_places_are_those_of_packed_ids(spark, tmp_path):
+    documents = spark.createDataFrame([(1, "ore and coal"), (2, None)], "doc_id long, text string")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    got = queries.packed_pieces(spark, str(tmp_path))
+    assert got.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert " ids#" in got._jdf.queryExecution().optimizedPlan().toString() and got.count() == 2
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(none, packing.tokenizer_text()).collect() == []
