@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamline.llm import main_text, packing, phrase_index, repeats, secret_ledger, simhash, topk, toxicity, warc
+from seamline.llm import main_text, multi_index, packing, phrase_index, repeats, secret_ledger, simhash, topk, toxicity, warc
 from seamline.llm.storage import shared_path
 from seamline.sources.tables import read_table
 
@@ -75,6 +75,11 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return topk.top_k(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
+def near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """About 95% of the 20 vectors with the largest inner product for every twentieth vector, found by an index."""
+    return multi_index.nearest_neighbours(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page as read back from web archives that were written from all pages."""
     path = shared_path(spark, "archives")
