@@ -57,22 +57,48 @@ def floor_share_percent(part: Column, total: Column) -> Column:
     )
 
 
-# Fuel is summed exactly as whole micro-litres in 64-bit integers: as
-# exact as a decimal sum for values with up to six decimals, and several
-# times faster than wide decimals, whose sums need arbitrary precision.
+# Fuel is summed exactly, in millionths of a litre.  A sum has two parts: ``high`` counts units of 2**24 millionths
+# as a double, which takes any value and infinity, and ``low`` holds what remains as a 64-bit integer.  Both stay exact
+# until a total passes 1.5e17 litres, and neither can overflow; this is several times faster than wide decimals.
 MICRO = 1_000_000
+HIGH = float(1 << 24)
 
 
-def micros(value: Column) -> Column:
-    """A measurement in whole millionths; NaN and NULL become NULL."""
-    return F.round(nan_to_null(value) * F.lit(float(MICRO))).cast("long")
+def exact_sum(value: Column) -> Column:
+    """Aggregate: the sum of all values that are neither NULL nor NaN, in two parts; see :func:`sum_value`."""
+    scaled = F.rint(nan_to_null(value) * F.lit(float(MICRO)))
+    high = F.rint(scaled / F.lit(HIGH))
+    low = F.when(F.abs(high) < F.lit(float("inf")), scaled - high * F.lit(HIGH)).cast("long")
+    return F.struct(F.sum(high).alias("high"), F.sum(low).alias("low"))
 
 
-def from_micros(total: Column) -> Column:
-    """A sum of millionths as the nearest double."""
-    return total.cast("double") / F.lit(float(MICRO))
+def merged_sum(total: str) -> Column:
+    """Aggregate: the sum of sums made by :func:`exact_sum`."""
+    return F.struct(F.sum(f"{total}.high").alias("high"), F.sum(f"{total}.low").alias("low"))
 
 
-def floor_micros(total: Column) -> Column:
-    """A sum of millionths rounded down to a whole number, as a double."""
-    return floor_div(total, F.lit(MICRO).cast("long")).cast("double")
+def sum_value(total: str) -> Column:
+    """A sum as a double; NULL if it has no values, infinite or NaN if infinite values make it so.
+
+    It is the nearest double up to 9e9 litres, and off by a unit in the last place at most beyond.
+    """
+    high = F.col(f"{total}.high")
+    return (high * F.lit(HIGH) + F.coalesce(F.col(f"{total}.low"), F.lit(0))) / F.lit(float(MICRO))
+
+
+def _whole(total: str) -> Column:
+    """A sum in millionths as an exact decimal; NULL where it is infinite or has over 30 digits."""
+    high = F.col(f"{total}.high").try_cast("decimal(24,0)")
+    return high * F.lit(1 << 24).cast("decimal(8,0)") + F.col(f"{total}.low").cast("decimal(20,0)")
+
+
+def sum_floor(total: str) -> Column:
+    """A sum rounded down to a whole number, as a double."""
+    millionths, unit = _whole(total), F.lit(MICRO).cast("decimal(7,0)")
+    floor = ((millionths - F.pmod(millionths, unit)) / unit).cast("double")
+    return F.coalesce(floor, sum_value(total))
+
+
+def largest_sum_first(total: str) -> list[Column]:
+    """Sort keys that order sums exactly, the largest first."""
+    return [sum_value(total).desc(), _whole(total).desc()]

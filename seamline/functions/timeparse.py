@@ -21,16 +21,15 @@ def _has_reading_shape(text: Column) -> Column:
 
     Fixed-position checks are far cheaper per row than a regular
     expression; the cast below then rejects non-digits and impossible
-    dates or times.  The seconds are checked here, as a cast would take
-    ``3Z``, ``3.`` or a trailing space for them.
+    dates or times.  The last digit is checked here, as a cast would take
+    ``3Z``, ``3.`` or a trailing space for seconds.
     """
     return (
         (F.length(text) == 19)
-        & F.substring(text, 1, 1).between("0", "9")
         & (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
         & (F.substring(text, 11, 1) == " ")
         & (F.substring(text, 14, 1) == ":") & (F.substring(text, 17, 1) == ":")
-        & F.substring(text, 18, 1).between("0", "9") & F.substring(text, 19, 1).between("0", "9")
+        & F.substring(text, 19, 1).between("0", "9")
     )
 
 

@@ -19,7 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seamline.functions.numeric import floor_micros, floor_share_percent, from_micros, micros, nan_to_null
+from seamline.functions.numeric import (
+    exact_sum, floor_share_percent, merged_sum, nan_to_null, sum_floor, sum_value,
+)
 from seamline.functions.timeparse import is_reading_time, reading_day
 
 READING_COLUMNS = ("timestamp", "equipment_id", "status", "fuel_consumption", "maintenance_alert")
@@ -90,14 +92,14 @@ def gap_fill(sensors: DataFrame) -> DataFrame:
 
 def machine_day_usage(readings: DataFrame, *keys: str) -> DataFrame:
     """Per ``keys`` (default machine and day): readings, active readings,
-    exact fuel (in micro-litres, see :func:`micros`) and alerts.  Partial aggregation happens map-side, so the
-    shuffle carries one row per key and partition.
+    exact fuel (see :func:`exact_sum`) and alerts.  Partial aggregation
+    happens map-side, so the shuffle carries one row per key and partition.
     """
     keys = keys or ("equipment_id", "date")
     return readings.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(is_active(F.col("status"))).alias("active_readings"),
-        F.sum(micros(F.col("fuel_consumption"))).alias("fuel"),
+        exact_sum(F.col("fuel_consumption")).alias("fuel"),
         F.count_if(F.coalesce(F.col("maintenance_alert"), F.lit(False))).alias("alerts"),
     )
 
@@ -117,13 +119,13 @@ def daily_equipment(sensors: DataFrame) -> DataFrame:
         F.sum("readings").alias("readings"),
         F.sum("active_readings").alias("active"),
         F.count("equipment_id").alias("reporting_ids"),
-        F.sum("fuel").alias("fuel"),
+        merged_sum("fuel").alias("fuel"),
     )
     rows = F.col("readings") + (ids - F.col("reporting_ids"))
     return daily.select(
         "date",
         floor_share_percent(F.col("active"), rows).alias("equipment_utilization"),
-        floor_micros(F.col("fuel")).alias("total_fuel_consumption"),
+        sum_floor("fuel").alias("total_fuel_consumption"),
     )
 
 
@@ -134,6 +136,6 @@ def equipment_daily_usage(sensors: DataFrame) -> DataFrame:
         "equipment_id", "date",
         "readings", "active_readings",
         floor_share_percent(F.col("active_readings"), F.col("readings")).alias("utilization"),
-        from_micros(F.col("fuel")).alias("fuel"),
+        sum_value("fuel").alias("fuel"),
         "alerts",
     )

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seamline.functions.numeric import floor_micros, floor_share_percent, from_micros, micros
+from seamline.functions.numeric import (
+    exact_sum, floor_share_percent, largest_sum_first, merged_sum, sum_floor, sum_value,
+)
 from seamline.functions.timeparse import month_start, reading_hour
 from seamline.operators.quality import Rule, failing, passing
 from seamline.operators.readings import (
@@ -25,13 +27,13 @@ from seamline.functions.timeparse import is_reading_time, reading_time
 def equipment_fuel_top10(sensors: DataFrame, equipment: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` machines of each mine by total fuel over all readings."""
     fuel = sensors.groupBy("equipment_id").agg(
-        F.sum(micros(F.col("fuel_consumption"))).alias("total_fuel"))
-    ranked = fuel.filter(F.col("total_fuel").isNotNull()).join(
+        exact_sum(F.col("fuel_consumption")).alias("total_fuel"))
+    ranked = fuel.filter("total_fuel.high is not null").join(
         equipment.select("equipment_id", "mine_id"), "equipment_id")
-    w = Window.partitionBy("mine_id").orderBy(F.col("total_fuel").desc(), F.col("equipment_id").asc())
+    w = Window.partitionBy("mine_id").orderBy(*largest_sum_first("total_fuel"), F.col("equipment_id").asc())
     return (ranked.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= top)
-            .select("mine_id", "rank", "equipment_id", from_micros(F.col("total_fuel")).alias("total_fuel")))
+            .select("mine_id", "rank", "equipment_id", sum_value("total_fuel").alias("total_fuel")))
 
 
 def equipment_silent_streaks(sensors: DataFrame) -> DataFrame:
@@ -115,15 +117,15 @@ def hourly_fuel_profile(sensors: DataFrame, equipment: DataFrame) -> DataFrame:
     r = counted_readings(sensors).filter(F.col("fuel_consumption").isNotNull())
     per_id = r.groupBy("equipment_id", reading_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("fuel_readings"),
-        F.sum(micros(F.col("fuel_consumption"))).alias("total_fuel"),
+        exact_sum(F.col("fuel_consumption")).alias("total_fuel"),
     )
     mined = per_id.join(equipment.select("equipment_id", "mine_id"), "equipment_id")
     agg = mined.groupBy("mine_id", "hour").agg(
-        F.sum("fuel_readings").alias("fuel_readings"), F.sum("total_fuel").alias("total_fuel"))
+        F.sum("fuel_readings").alias("fuel_readings"), merged_sum("total_fuel").alias("total_fuel"))
     return agg.select(
         "mine_id", "hour", "fuel_readings",
-        from_micros(F.col("total_fuel")).alias("total_fuel"),
-        (from_micros(F.col("total_fuel")) / F.col("fuel_readings")).alias("mean_fuel"),
+        sum_value("total_fuel").alias("total_fuel"),
+        (sum_value("total_fuel") / F.col("fuel_readings")).alias("mean_fuel"),
     )
 
 
@@ -133,13 +135,13 @@ def fuel_efficiency_by_mine_month(logs: DataFrame, sensors: DataFrame, equipment
 
     r = counted_readings(sensors)
     per_id = r.groupBy("equipment_id", month_start(F.col("date")).alias("month")).agg(
-        F.sum(micros(F.col("fuel_consumption"))).alias("fuel"), F.count(F.lit(1)).alias("n"))
+        exact_sum(F.col("fuel_consumption")).alias("fuel"), F.count(F.lit(1)).alias("n"))
     fuel = per_id.join(equipment.select("equipment_id", "mine_id"), "equipment_id") \
-        .groupBy("mine_id", "month").agg(F.sum("fuel").alias("fuel_litres"))
+        .groupBy("mine_id", "month").agg(merged_sum("fuel").alias("fuel_litres"))
     tons = logs.groupBy("mine_id", month_start(F.col("date")).alias("month")).agg(
         F.sum(clamp_negative(F.col("tons_extracted"))).alias("production_tons"))
     both = fuel.join(tons, ["mine_id", "month"], "full")
-    litres = from_micros(F.col("fuel_litres"))
+    litres = sum_value("fuel_litres")
     t = F.col("production_tons").cast("double")
     return both.select(
         "mine_id", "month", litres.alias("fuel_litres"), t.alias("production_tons"),
@@ -221,26 +223,26 @@ def mine_equipment_usage(sensors: DataFrame, equipment: DataFrame) -> DataFrame:
     ids = mined.groupBy("mine_id").agg(F.count_distinct("equipment_id").alias("_ids"))
     daily = mined.groupBy("mine_id", "date").agg(
         F.sum("readings").alias("readings"), F.sum("active_readings").alias("active"),
-        F.count_distinct("equipment_id").alias("reporting"), F.sum("fuel").alias("fuel"))
+        F.count_distinct("equipment_id").alias("reporting"), merged_sum("fuel").alias("fuel"))
     daily = daily.join(ids, "mine_id")
     rows = F.col("readings") + F.col("_ids") - F.col("reporting")
     return daily.select(
         "mine_id", "date",
         F.coalesce(floor_share_percent(F.col("active"), rows), F.lit(0.0)).alias("equipment_utilization"),
-        floor_micros(F.col("fuel")).alias("fuel"),
+        sum_floor("fuel").alias("fuel"),
     )
 
 
 def equipment_idle_fuel(sensors: DataFrame) -> DataFrame:
     """Per machine and week with idle readings: their number and fuel, beside all fuel of that week."""
     idle = F.col("status") == "idle"
-    fuel = micros(F.col("fuel_consumption"))
+    fuel = F.col("fuel_consumption")
     weekly = counted_readings(sensors).where("equipment_id is not null") \
         .groupBy("equipment_id", F.trunc("date", "week").alias("week")).agg(
-            F.count_if(idle).alias("idle_readings"), F.sum(F.when(idle, fuel)).alias("idle"), F.sum(fuel).alias("total"))
+            F.count_if(idle).alias("idle_readings"), exact_sum(F.when(idle, fuel)).alias("idle"), exact_sum(fuel).alias("total"))
     return weekly.where("idle_readings > 0").select(
         "equipment_id", "week", "idle_readings",
-        from_micros(F.col("idle")).alias("idle_fuel"), from_micros(F.col("total")).alias("total_fuel"))
+        sum_value("idle").alias("idle_fuel"), sum_value("total").alias("total_fuel"))
 
 
 def mine_fuel_per_ton_daily(production: DataFrame, sensors: DataFrame, equipment: DataFrame) -> DataFrame:
@@ -256,12 +258,12 @@ def mine_fuel_per_ton_daily(production: DataFrame, sensors: DataFrame, equipment
     machines = mined.groupBy("mine_id").agg(F.count_distinct("equipment_id").alias("_machines"))
     daily = mined.groupBy("mine_id", "date").agg(
         F.sum("readings").alias("_readings"), F.count_distinct("equipment_id").alias("_reporting"),
-        from_micros(F.sum("fuel")).alias("fuel"))
+        merged_sum("fuel").alias("fuel"))
     joined = (production.select("mine_id", "date", "total_production").join(daily, ["mine_id", "date"], "left")
               .join(machines, "mine_id", "left").join(observed, "date", "left"))
     zero = F.lit(0).cast("long")
     gaps = F.coalesce("_machines", zero) - F.coalesce("_reporting", zero)
     return joined.select(
         "mine_id", "date", "total_production", F.coalesce("_readings", zero).alias("readings"),
-        F.when(F.col("_observed"), gaps).otherwise(zero).alias("gap_rows"), "fuel",
-        F.try_divide("fuel", "total_production").alias("fuel_per_ton"))
+        F.when(F.col("_observed"), gaps).otherwise(zero).alias("gap_rows"), sum_value("fuel").alias("fuel"),
+        F.try_divide(sum_value("fuel"), "total_production").alias("fuel_per_ton"))

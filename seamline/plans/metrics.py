@@ -41,8 +41,12 @@ GOLD_RULES = (
 
 
 def fuel_per_ton(fuel: F.Column, production: F.Column) -> F.Column:
-    """floor_3(whole fuel / production); NULL when either is NULL or production is 0."""
-    return F.when(production != 0, floor_quotient(fuel.cast("decimal(38,2)"), production.cast("decimal(38,2)"), 3, 2))
+    """floor_3(whole fuel / production); NULL when either is NULL or production is 0.
+
+    From 1e13 litres on, the quotient is the nearest double, or infinite like the fuel.
+    """
+    exact = floor_quotient(fuel.try_cast("decimal(38,2)"), production.cast("decimal(38,2)"), 3, 2)
+    return F.when(production != 0, F.when(F.abs(fuel) < 1e13, exact).otherwise(fuel / production))
 
 
 def daily_metrics(logs: DataFrame, sensors: DataFrame, daily_weather_rows: DataFrame,

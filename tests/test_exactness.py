@@ -3,8 +3,10 @@
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
+from seamline import jobs
 from seamline.functions.timeparse import is_reading_time
 from seamline.functions.weather import plain_decimal
 from seamline.plans import models, refresh
@@ -14,9 +16,9 @@ from seamline.warehouse import Warehouse
 
 def test_only_complete_reading_times_count(spark):
     texts = ["2025-01-01 10:20:30", "2025-01-01 10:20:3Z", "2025-01-01 10:20:3.", "2025-01-01 10:20:5 ",
-             "2025-01-01 10:20:+5", "2025-13-01 10:20:30", "2025-01-01T10:20:30", None]
+             "2025-01-01 10:20:+5", "2025-01-01 10:20: 5", " 025-01-01 10:20:30", "+025-01-01 10:20:30", "2025-13-01 10:20:30", "2025-01-01T10:20:30", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    assert [r[0] for r in df.select(is_reading_time(F.col("t"))).collect()] == [True] + [False] * 7
+    assert [r[0] for r in df.select(is_reading_time(F.col("t"))).collect()] == [True] + [False] * (len(texts) - 1)
 
 
 def test_clipping_goes_on_until_nothing_is_flagged(spark):
@@ -71,3 +73,30 @@ def test_every_reading_gets_an_anomaly_score(spark):
     got = models.fuel_anomaly_scores(_readings(spark, rows)).collect()
     assert len(got) == 42 and all(r["anomaly_score"] is not None for r in got)
     assert sorted(r["fuel_consumption"] for r in got if r["is_anomaly"]) == [15.0, 15.0]
+
+
+def test_fuel_of_any_size_has_a_defined_sum(spark, data_root, tmp_path):
+    """A machine that reports 1e13 litres ten thousand times, and one that reports infinity."""
+    source = f"{data_root}/sf0.001"
+    for table in ("mines", "weather_sites", "production_logs", "equipment", "weather_responses"):
+        spark.read.parquet(f"{source}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    ids = [r[0] for r in spark.read.parquet(f"{source}/equipment.parquet").orderBy("equipment_id").limit(2).collect()]
+    sensors = spark.read.parquet(f"{source}/equipment_sensors.parquet")
+    absurd = spark.createDataFrame([("2025-06-01 10:00:00", ids[0], "idle", 1e13, False)], sensors.schema)
+    extra = absurd.crossJoin(spark.range(10_000)).drop("id")
+    endless = spark.createDataFrame([("2025-07-01 10:00:00", ids[1], "idle", float("inf"), False)], sensors.schema)
+    sensors.where(~F.col("equipment_id").isin(ids) | F.col("equipment_id").isNull()).unionByName(extra).unionByName(endless) \
+        .write.parquet(f"{tmp_path}/equipment_sensors.parquet")
+    data = str(tmp_path)
+    usage = {r["equipment_id"]: r["fuel"] for r in jobs.equipment_daily_usage(spark, data).where(F.col("equipment_id").isin(ids)).collect()}
+    assert usage == pytest.approx({ids[0]: 1e17, ids[1]: float("inf")}, rel=1e-15)
+    days = {str(r["date"]): r["total_fuel_consumption"] for r in jobs.daily_equipment(spark, data).collect()}
+    assert days["2025-06-01"] >= 1e17 * (1 - 1e-15) and days["2025-07-01"] == float("inf") and days["2025-08-01"] < 1e9
+    gold = {str(r["date"]): r["fuel_efficiency"] for r in jobs.daily_metrics(spark, data).collect()}
+    assert gold["2025-06-01"] > 1e13 and gold["2025-07-01"] == float("inf")
+    top = jobs.equipment_fuel_top10(spark, data).orderBy(F.desc("total_fuel")).limit(2).collect()
+    assert [r["equipment_id"] for r in top] == [ids[1], ids[0]]
+    for job in (jobs.mine_daily_metrics, jobs.hourly_fuel_profile, jobs.fuel_efficiency_by_mine_month, jobs.equipment_idle_fuel,
+                jobs.mine_fuel_per_ton_daily, jobs.approx_fuel_percentiles, jobs.fuel_anomaly_scores, jobs.fuel_rate_changepoints,
+                jobs.equipment_usage_clusters, jobs.maintenance_alert_model):
+        job(spark, data).write.format("noop").mode("overwrite").save()
