@@ -6,12 +6,11 @@ is not active (a *gap row*).  Days are the observed reading days only and
 ids are every id seen in usable readings, the NULL id included; NULL never
 equals anything, so the NULL id is silent on every day.
 
-The grid of days x ids is never built.  Each id's reporting days are
-aggregated to one short array (bounded by the number of calendar days),
-and its silent days are that array subtracted from the array of observed
-days, which Spark evaluates once as a scalar subquery.  The hot machine
-that sends a large share of all readings therefore costs one partially
-aggregated set, not a skewed join.
+The grid of days x ids is never built.  Each id's reporting days are kept as
+bitmaps of 64 days, which combine before the shuffle, so that a machine costs a
+few numbers per task however much it sends.  The bitmaps of all machines together
+give the observed days, and what they have more than a machine's own are its
+silent days.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from seamline.functions.numeric import (
     exact_sum, floor_share_percent, merged_sum, nan_to_null, sum_floor, sum_value,
 )
-from seamline.functions.timeparse import is_reading_time, reading_day
+from seamline.functions.timeparse import reading_day
 
 READING_COLUMNS = ("timestamp", "equipment_id", "status", "fuel_consumption", "maintenance_alert")
 ACTIVE = "active"
@@ -35,12 +34,12 @@ def counted_readings(sensors: DataFrame) -> DataFrame:
 
     Columns are kept as stored except that NaN fuel is shown as NULL.
     """
-    return sensors.filter(is_reading_time(F.col("timestamp"))).select(
+    return sensors.select(
         reading_day(F.col("timestamp")).alias("date"),
         "timestamp", "equipment_id", "status",
         nan_to_null(F.col("fuel_consumption")).alias("fuel_consumption"),
         "maintenance_alert",
-    )
+    ).where("date is not null")
 
 
 def is_active(status: Column) -> Column:
@@ -48,10 +47,15 @@ def is_active(status: Column) -> Column:
     return F.coalesce(status == F.lit(ACTIVE), F.lit(False))
 
 
-def observed_days(readings: DataFrame) -> Column:
-    """All observed reading days as one sorted array (a scalar subquery)."""
-    days = readings.select("date").distinct()
-    return days.select(F.sort_array(F.collect_list("date"))).scalar()
+#: Days of one bitmap.
+WORD = 64
+
+
+def reporting_days(readings: DataFrame) -> DataFrame:
+    """Per id and span of 64 days, the days with readings as the bits of ``days``."""
+    day = F.unix_date("date")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(WORD)))
+    return readings.groupBy("equipment_id", F.floor(day / WORD).cast("int").alias("word")).agg(F.bit_or(bit).alias("days"))
 
 
 def silent_days(readings: DataFrame) -> DataFrame:
@@ -59,17 +63,18 @@ def silent_days(readings: DataFrame) -> DataFrame:
 
     ``readings`` are counted readings (see :func:`counted_readings`).
     """
-    seen = readings.select("equipment_id", "date").distinct()
-    per_id = seen.groupBy("equipment_id").agg(F.collect_list("date").alias("seen"))
-    never = F.array().cast("array<date>")
-    per_id = per_id.select(
-        "equipment_id",
-        F.when(F.col("equipment_id").isNull(), never).otherwise(F.col("seen")).alias("seen"),
-    )
-    return per_id.select(
-        F.explode(F.array_except(observed_days(readings), F.col("seen"))).alias("date"),
-        "equipment_id",
-    )
+    reported = reporting_days(readings)
+    # Both uses of the bitmaps read the same shuffle, so the readings are scanned once.
+    observed = reported.groupBy("word").agg(F.bit_or("days").alias("days")) \
+        .select(F.sort_array(F.collect_list(F.struct("word", "days")))).scalar()
+    per_id = reported.groupBy("equipment_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "days"))).alias("own"))
+    own = F.when(F.col("equipment_id").isNotNull(), F.try_element_at("own", F.col("o.word")))
+    missing = per_id.select("equipment_id", "own", F.explode(observed).alias("o")).select(
+        "equipment_id", "o.word", F.col("o.days").bitwiseAND(F.bitwise_not(F.coalesce(own, F.lit(0).cast("long")))).alias("days"))
+    bits = F.filter(F.sequence(F.lit(0), F.lit(WORD - 1)), lambda i: F.call_function("getbit", F.col("days"), i) == 1)
+    dates = F.transform(bits, lambda i: F.date_from_unix_date(F.col("word") * WORD + i))
+    return missing.where("days <> 0").select(F.explode(dates).alias("date"), "equipment_id")
 
 
 def gap_rows(silent: DataFrame) -> DataFrame:
@@ -111,10 +116,16 @@ def daily_equipment(sensors: DataFrame) -> DataFrame:
     built: a day's gap rows are all ids (NULL counting as one) minus the
     non-NULL ids that reported that day.
     """
-    usage = machine_day_usage(counted_readings(sensors))
-    ids = usage.select(
-        (F.count_distinct("equipment_id") + F.max(F.col("equipment_id").isNull().cast("int"))).alias("n")
-    ).scalar()
+    return daily_usage(machine_day_usage(counted_readings(sensors)))
+
+
+def daily_usage(usage: DataFrame) -> DataFrame:
+    """The columns of :func:`daily_equipment` from one row per machine and day."""
+    # The totals use every column of the machine-days, so that Spark takes both from one scan.
+    fleet = usage.agg(F.struct(
+        (F.count_distinct("equipment_id") + F.max(F.col("equipment_id").isNull().cast("int"))).alias("ids"),
+        F.sum("readings"), F.sum("active_readings"), merged_sum("fuel"))).scalar()
+    ids = fleet.getField("ids")
     daily = usage.groupBy("date").agg(
         F.sum("readings").alias("readings"),
         F.sum("active_readings").alias("active"),

@@ -19,7 +19,7 @@ from seamline.functions.numeric import (
 from seamline.functions.timeparse import month_start, reading_hour
 from seamline.operators.quality import Rule, failing, passing
 from seamline.operators.readings import (
-    READING_COLUMNS, counted_readings, is_active, machine_day_usage, observed_days,
+    READING_COLUMNS, counted_readings, is_active, machine_day_usage,
 )
 from seamline.functions.timeparse import is_reading_time, reading_time
 
