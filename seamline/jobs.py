@@ -254,17 +254,11 @@ def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = Warehouse(spark)
-    wh.replace(refresh.QUARANTINE_TABLE, metrics.quarantine(_staged_candidates(spark, data_dir)))
-    return wh.table(refresh.QUARANTINE_TABLE)
+    return refresh.publish_checked(Warehouse(spark), _staged_candidates(spark, data_dir)).read("quarantine")
 
 
 def quality_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = Warehouse(spark)
-    staged = _staged_candidates(spark, data_dir)
-    wh.replace(refresh.QUARANTINE_TABLE, metrics.quarantine(staged))
-    wh.publish(refresh.GOLD_TABLE, metrics.clean(staged))
-    return wh.table(refresh.GOLD_TABLE)
+    return refresh.publish_checked(Warehouse(spark), _staged_candidates(spark, data_dir)).read("gold")
 
 
 def quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,22 +116,26 @@ def daily_equipment(sensors: DataFrame) -> DataFrame:
     built: a day's gap rows are all ids (NULL counting as one) minus the
     non-NULL ids that reported that day.
     """
-    return daily_usage(machine_day_usage(counted_readings(sensors)))
-
-
-def daily_usage(usage: DataFrame) -> DataFrame:
-    """The columns of :func:`daily_equipment` from one row per machine and day."""
+    usage = machine_day_usage(counted_readings(sensors))
     # The totals use every column of the machine-days, so that Spark takes both from one scan.
     fleet = usage.agg(F.struct(
         (F.count_distinct("equipment_id") + F.max(F.col("equipment_id").isNull().cast("int"))).alias("ids"),
         F.sum("readings"), F.sum("active_readings"), merged_sum("fuel"))).scalar()
-    ids = fleet.getField("ids")
-    daily = usage.groupBy("date").agg(
+    return fleet_usage(day_totals(usage), fleet.getField("ids"))
+
+
+def day_totals(usage: DataFrame) -> DataFrame:
+    """Per date: readings, active readings, ids that report, and exact fuel, from one row per machine and day."""
+    return usage.groupBy("date").agg(
         F.sum("readings").alias("readings"),
         F.sum("active_readings").alias("active"),
         F.count("equipment_id").alias("reporting_ids"),
         merged_sum("fuel").alias("fuel"),
     )
+
+
+def fleet_usage(daily: DataFrame, ids: Column) -> DataFrame:
+    """Utilization and whole fuel from :func:`day_totals`; ``ids`` is the number of all ids, NULL among them."""
     rows = F.col("readings") + (ids - F.col("reporting_ids"))
     return daily.select(
         "date",

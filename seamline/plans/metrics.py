@@ -31,6 +31,7 @@ from seamline.plans.weather import district_latest
 METRIC_COLUMNS = ("date", "total_production_daily", "average_quality_grade",
                   "equipment_utilization", "fuel_efficiency", "weather_impact")
 GOLD_COLUMNS = ("_id", *METRIC_COLUMNS, "_created_at")
+QUARANTINE_COLUMNS = ("_id", *METRIC_COLUMNS, "reasons", "_created_at")
 
 GOLD_RULES = (
     Rule("check_total_production_daily < 0", lambda: F.col("total_production_daily") < 0),
@@ -52,8 +53,12 @@ def fuel_per_ton(fuel: F.Column, production: F.Column) -> F.Column:
 def daily_metrics(logs: DataFrame, sensors: DataFrame, daily_weather_rows: DataFrame,
                   sites: DataFrame) -> DataFrame:
     """Gold candidate rows: one per production date, with a random ``_id``."""
-    production = daily_production(logs)
-    equipment = daily_equipment(sensors)
+    return combined_metrics(daily_production(logs), daily_equipment(sensors), daily_weather_rows, sites)
+
+
+def combined_metrics(production: DataFrame, equipment: DataFrame, daily_weather_rows: DataFrame,
+                     sites: DataFrame) -> DataFrame:
+    """The rows of :func:`daily_metrics` from daily production and daily equipment use."""
     weather = district_latest(latest_weather(daily_weather_rows), sites).select("date", "weather_impact")
     joined = production.join(equipment, "date", "left").join(weather, "date", "left")
     return joined.select(
@@ -69,7 +74,7 @@ def daily_metrics(logs: DataFrame, sensors: DataFrame, daily_weather_rows: DataF
 def quarantine(candidates: DataFrame) -> DataFrame:
     """Candidate rows breaking a gold rule, with sorted reasons and the gate's time."""
     bad = failing(candidates.select(*GOLD_COLUMNS), GOLD_RULES)
-    return bad.select("_id", *METRIC_COLUMNS, "reasons", F.current_timestamp().alias("_created_at"))
+    return bad.withColumn("_created_at", F.current_timestamp()).select(*QUARANTINE_COLUMNS)
 
 
 def clean(candidates: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ rerun after a stop at any point without cleanup:
 1. land the four sources in ``layer_bronze`` (typed, audited);
 2. compute the daily metrics from the landed tables and store them once as
    candidates (ids are random, so they are fixed by writing them);
-3. write the quarantine table of failing dates with sorted reasons;
-4. publish the clean dates as gold by switching the table to a fully
-   written new version, so gold never holds a failing date and readers
-   never see a half-written table.
+3. publish the clean dates as gold and the failing ones, with sorted reasons,
+   as quarantine, both in one release (see :mod:`seamline.releases`), so that
+   readers never see one of them new beside the other old.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,7 @@ from seamline.operators.weather import HTTP_OK, body_schema, daily_weather_from_
 from seamline.plans import metrics
 from seamline.sources import files, jdbc
 from seamline.sources.http import Transport, fetch_responses, urllib_transport
+from seamline.releases import Releases
 from seamline.warehouse import BRONZE, GOLD, Warehouse
 
 BRONZE_SENSORS = "file_csv_equipement_sensor"
@@ -32,6 +33,7 @@ BRONZE_WEATHER = "api_daily_weather"
 
 GOLD_TABLE = f"{GOLD}.daily_production_metrics"
 QUARANTINE_TABLE = f"{GOLD}.fail_daily_production_metrics"
+RELEASES_TABLE = f"{GOLD}.daily_production_metrics_releases"
 FETCHED_TABLE = f"{BRONZE}.api_weather_responses"
 FETCH_FAILURES_TABLE = f"{BRONZE}.api_weather_failures"
 CANDIDATE_TABLE = f"{GOLD}.daily_production_metrics_candidates"
@@ -68,24 +70,48 @@ def candidates_from_bronze(wh: Warehouse, sites: DataFrame) -> DataFrame:
     return metrics.daily_metrics(logs, sensors, weather, sites)
 
 
+def releases(wh: Warehouse, name: str = RELEASES_TABLE) -> Releases:
+    """The releases of gold and quarantine."""
+    return Releases(wh, name, {"gold": metrics.GOLD_COLUMNS, "quarantine": metrics.QUARANTINE_COLUMNS})
+
+
+def publish_checked(wh: Warehouse, candidates: DataFrame, published: Releases | None = None) -> Releases:
+    """Split stored candidates by the gold rules and publish both parts at once."""
+    published = published or releases(wh)
+    published.publish({"gold": metrics.clean(candidates), "quarantine": metrics.quarantine(candidates)})
+    if published.name == RELEASES_TABLE:
+        published.create_views({"gold": GOLD_TABLE, "quarantine": QUARANTINE_TABLE})
+    return published
+
+
+def release_history(published: Releases) -> DataFrame:
+    """Every date of every release, with the part that holds it and whether the release is the current one."""
+    current, rows = published.current(), []
+    for number in published.stored():
+        for part in published.parts:
+            rows.append(published.read(part, number).select(
+                F.lit(number).alias("version"), "date", F.lit(number == current).alias("current"),
+                F.lit(part).alias("table_name"), *metrics.METRIC_COLUMNS[1:]))
+    return reduce(DataFrame.unionByName, rows)
+
+
 def refresh_steps(wh: Warehouse, sources: dict[str, DataFrame],
-                  sites: DataFrame) -> list[tuple[str, Callable[[], None]]]:
+                  sites: DataFrame, published: Releases | None = None) -> list[tuple[str, Callable[[], None]]]:
     """The refresh as ordered, individually rerunnable steps."""
     steps: list[tuple[str, Callable[[], None]]] = []
     for table, df in sources.items():
         steps.append((f"land {table}", lambda t=table, d=df: wh.ingest({t: d})))
     steps.append(("stage candidates", lambda: wh.replace(CANDIDATE_TABLE, candidates_from_bronze(wh, sites))))
-    steps.append(("write quarantine",
-                  lambda: wh.replace(QUARANTINE_TABLE, metrics.quarantine(wh.table(CANDIDATE_TABLE)))))
-    steps.append(("publish gold", lambda: wh.publish(GOLD_TABLE, metrics.clean(wh.table(CANDIDATE_TABLE)))))
+    steps.append(("publish gold and quarantine", lambda: publish_checked(wh, wh.table(CANDIDATE_TABLE), published)))
     return steps
 
 
-def full_refresh(wh: Warehouse, sources: dict[str, DataFrame], sites: DataFrame) -> DataFrame:
+def full_refresh(wh: Warehouse, sources: dict[str, DataFrame], sites: DataFrame,
+                 published: Releases | None = None) -> DataFrame:
     """Run every refresh step in order and return the published gold table."""
-    for _, step in refresh_steps(wh, sources, sites):
+    for _, step in refresh_steps(wh, sources, sites, published):
         step()
-    return wh.table(GOLD_TABLE)
+    return (published or releases(wh)).read("gold")
 
 
 def fetch_weather(wh: Warehouse, requests: DataFrame, transport: Transport = urllib_transport,
@@ -128,12 +154,8 @@ def merge_refresh(wh: Warehouse, candidates: DataFrame) -> DataFrame:
     gold; dates not recomputed stay as they are.
     """
     wh.replace(CANDIDATE_TABLE, candidates)
-    staged = wh.table(CANDIDATE_TABLE)
-    good = metrics.clean(staged)
-    bad = metrics.quarantine(staged)
-    # A date leaves one table before it enters the other, so that a stop in between never leaves it in both.
-    wh.delete_matching(GOLD_TABLE, bad, "date")
-    wh.delete_matching(QUARANTINE_TABLE, good, "date")
-    wh.merge_by_key(QUARANTINE_TABLE, bad, "date")
-    wh.merge_by_key(GOLD_TABLE, good, "date")
-    return wh.table(GOLD_TABLE)
+    staged, published = wh.table(CANDIDATE_TABLE), releases(wh)
+    checked = {"gold": metrics.clean(staged), "quarantine": metrics.quarantine(staged)}
+    published.publish({part: published.read(part).join(staged.select("date"), "date", "left_anti").unionByName(rows)
+                       for part, rows in checked.items()})
+    return published.read("gold")

@@ -8,6 +8,7 @@ Write modes:
 
 * :meth:`Warehouse.replace` -- a new table in place of the old, schema included;
 * :meth:`Warehouse.append` -- insert rows, matching columns by name;
+* :meth:`Warehouse.append_once` -- insert the rows of a named batch, however often it is sent;
 * :meth:`Warehouse.create_ignore` -- create empty from a schema unless present;
 * :meth:`Warehouse.publish` -- write a new version beside the old one and
   switch the catalog entry to it, so readers see either the old or the new
@@ -31,6 +32,9 @@ BRONZE = "layer_bronze"
 SILVER = "layer_silver"
 GOLD = "layer_gold"
 
+#: The column that names a row's batch.
+BATCH = "_batch"
+
 _KEPT_TYPES = (T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BooleanType,
                T.DoubleType, T.DecimalType)
 _INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -122,32 +126,59 @@ class Warehouse:
         target = self.spark.table(name).columns
         df.select(*[F.col(f"`{c}`") for c in target]).write.insertInto(name)
 
+    def append_once(self, name: str, batch: str, df: DataFrame) -> None:
+        """Add the rows of ``batch``, replacing those that an earlier or stopped call has added for it.
+
+        The table is made if need be.  It keeps the batch in the column ``_batch``.
+        """
+        rows = df.withColumn(BATCH, F.lit(batch))
+        if not self.exists(name):
+            self.ensure_layer(name.split(".", 1)[0])
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+            path = f"{self.location(name)}/_batches_{uuid.uuid4().hex}"
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING PARQUET PARTITIONED BY ({BATCH}) LOCATION '{path}'")
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH) \
+            .parquet(self.current_version(name))
+        self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+
     def create_ignore(self, name: str, schema: T.StructType) -> None:
         """Create ``name`` empty with ``schema`` unless it already exists."""
         self.ensure_layer(name.split(".", 1)[0])
         if not self.exists(name):
             self.publish(name, self.spark.createDataFrame([], schema))
 
-    def publish(self, name: str, df: DataFrame) -> None:
+    def publish(self, name: str, df: DataFrame, label: str = "") -> None:
         """Write ``df`` as a new version of ``name`` and switch the table to it.
 
         The data is complete on storage before the catalog entry moves, so
         readers never see a partial table, ``df`` may read ``name``, and runs
         that write the same table at once do not disturb each other: the table
         ends as one of them.  Earlier versions stay until they are removed by
-        :meth:`remove_replaced` or with the storage's own tools.
+        :meth:`remove_replaced` or with the storage's own tools.  ``label``
+        begins the name of the version's folder.
         """
         self.ensure_layer(name.split(".", 1)[0])
-        version = f"{self.location(name)}/_v_{uuid.uuid4().hex}"
+        version = f"{self.location(name)}/_v_{label}{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(version)
+        replaced = self._written.get(name)
+        self.switch(name, version)
+        if replaced:
+            self._replaced.append(replaced)
+
+    def current_version(self, name: str) -> str:
+        """The folder that a table's catalog entry leads to."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
+        return rows.first()["data_type"]
+
+    def switch(self, name: str, version: str) -> None:
+        """Point the table ``name`` to a folder that holds a finished version of it."""
         if self.exists(name) and not self._same_schema(name, version):
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         columns = self.spark.read.parquet(version).schema.toDDL()
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING PARQUET LOCATION '{version}'")
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
         self.spark.catalog.refreshTable(name)
-        if name in self._written:
-            self._replaced.append(self._written[name])
         self._written[name] = version
 
     def remove_replaced(self) -> int:
