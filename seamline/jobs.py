@@ -196,6 +196,11 @@ def equipment_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return conformed.equipment_reliability(conformed.conformed_rows(s.equipment_sensors, s.equipment))
 
 
+def equipment_state_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _src(spark, data_dir)
+    return conformed.equipment_state_daily(conformed.conformed_rows(s.equipment_sensors, s.equipment))
+
+
 def equipment_idle_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     return eq.equipment_idle_fuel(_src(spark, data_dir).equipment_sensors)
 
@@ -269,6 +274,13 @@ def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.quarantine_reason_counts(_staged_candidates(spark, data_dir))
 
 
+def production_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the daily metrics and account for every logged ton."""
+    published = refresh.publish_checked(Warehouse(spark), _staged_candidates(spark, data_dir))
+    return metrics.production_reconciliation(_src(spark, data_dir).production_logs, published.read("gold"),
+                                             published.read("quarantine"))
+
+
 def mine_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _src(spark, data_dir)
     return metrics.mine_daily_metrics(s.production_logs, s.equipment_sensors, s.equipment,

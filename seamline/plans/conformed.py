@@ -52,6 +52,39 @@ def rejected_readings(sensors: DataFrame) -> DataFrame:
     return sensors.where(any_reading_time(F.col("timestamp")).isNull())
 
 
+def equipment_state_daily(rows: DataFrame) -> DataFrame:
+    """Seconds that each machine spent active, down or otherwise on every calendar day, from conformed rows.
+
+    A machine's state holds until its next reading time; at one time down goes
+    before active.  Times are compared within each day first, as in
+    :func:`equipment_reliability`; the span from a day's last reading to the next
+    one is then dealt over the days that it touches.
+    """
+    status = F.col("status")
+    rank = F.when(status.isin(*DOWN_STATUSES), 2).when(status == "active", 1).otherwise(0)
+    times = rows.where("equipment_id is not null and status is not null").groupBy(
+        "equipment_id", F.to_date("reading_time").alias("date"), wall_seconds(F.col("reading_time")).alias("at")).agg(
+            F.max(rank).alias("state"))
+    steps = times.withColumn("lasts", F.lead("at").over(Window.partitionBy("equipment_id", "date").orderBy("at")) - F.col("at"))
+    days = steps.groupBy("equipment_id", "date").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.max_by("state", "at").alias("state"),
+        *[F.coalesce(F.sum(F.when(F.col("state") == n, F.col("lasts"))), F.lit(0)).alias(f"s{n}") for n in range(3)])
+    until = F.lead("first").over(Window.partitionBy("equipment_id").orderBy("date"))
+    days = days.withColumn("until", F.coalesce(until, F.col("last")))
+    touched = F.sequence(F.floor(F.col("last") / 86400), F.floor(F.col("until") / 86400))
+    spans = days.withColumn("day", F.explode(touched))
+    lasts = F.least("until", (F.col("day") + 1) * 86400) - F.greatest("last", F.col("day") * 86400)
+    # The seconds between a day's own readings are added on its first span only.
+    own = F.col("day") == F.unix_date("date")
+    spent = spans.select("equipment_id", F.date_from_unix_date(F.col("day").cast("int")).alias("date"), *[
+        (F.when(own, F.col(f"s{n}")).otherwise(0) + F.when(F.col("state") == n, lasts).otherwise(0)).alias(f"s{n}")
+        for n in range(3)])
+    total = spent.groupBy("equipment_id", "date").agg(
+        F.sum("s1").alias("active_seconds"), F.sum("s2").alias("down_seconds"), F.sum("s0").alias("other_seconds"))
+    whole = F.col("active_seconds") + F.col("down_seconds") + F.col("other_seconds")
+    return total.where(whole > 0).withColumn("utilization", F.col("active_seconds") / whole)
+
+
 def equipment_reliability(rows: DataFrame) -> DataFrame:
     """Breakdowns, time down and availability of each machine, from conformed rows.
 

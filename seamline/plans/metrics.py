@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamline.functions.numeric import floor_quotient
+from seamline.functions.timeparse import month_start
 from seamline.operators.quality import Rule, failing, passing, violations
 from seamline.operators.readings import daily_equipment
 from seamline.operators.weather import latest_weather, mine_sites
@@ -96,6 +97,24 @@ def quarantine_reason_counts(candidates: DataFrame) -> DataFrame:
     return per_reason.unionByName(any_row)
 
 
+def production_reconciliation(logs: DataFrame, gold: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per month, every logged ton: published, held back in quarantine, or taken away by negative entries."""
+    tons, exact = F.col("tons_extracted"), "decimal(20,2)"
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast(exact)
+    entries = logs.groupBy(month_start(F.col("date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("entries"), F.count_if(tons.isNull()).alias("missing_entries"),
+        total(tons).alias("logged_tons"), total(F.when(tons < 0, tons)).alias("negative_tons"))
+    days = gold.select("date", "total_production_daily", F.lit("published").alias("_part")).unionByName(
+        quarantined.select("date", "total_production_daily", F.lit("quarantined").alias("_part")))
+    parts = []
+    for part in ("published", "quarantined"):
+        own = F.col("_part") == part
+        parts += [F.count_if(own).alias(f"{part}_days"),
+                  total(F.when(own, F.col("total_production_daily").cast(exact))).alias(f"{part}_tons")]
+    monthly = days.groupBy(month_start(F.col("date")).alias("month")).agg(*parts)
+    return entries.join(monthly, "month")
+
+
 def published_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Dates that differ between two versions of gold, with the metrics of both.
 

@@ -13,18 +13,23 @@ rerun after a stop at any point without cleanup:
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 from typing import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.operators.weather import HTTP_OK, body_schema, daily_weather_from_landed, flatten_body
+from seamline.operators.quality import with_reasons
+from seamline.operators.weather import (
+    HTTP_OK, body_schema, daily_weather_from_landed, flatten_body, latest_weather,
+)
 from seamline.plans import metrics
+from seamline.plans.weather import district_latest
 from seamline.sources import files, jdbc
 from seamline.sources.http import Transport, fetch_responses, urllib_transport
 from seamline.releases import Releases
-from seamline.warehouse import BRONZE, GOLD, Warehouse
+from seamline.warehouse import BRONZE, GOLD, Warehouse, normalize_types, with_audit
 
 BRONZE_SENSORS = "file_csv_equipement_sensor"
 BRONZE_LOGS = "mysql_coal_mining_production_logs"
@@ -36,6 +41,7 @@ QUARANTINE_TABLE = f"{GOLD}.fail_daily_production_metrics"
 RELEASES_TABLE = f"{GOLD}.daily_production_metrics_releases"
 FETCHED_TABLE = f"{BRONZE}.api_weather_responses"
 FETCH_FAILURES_TABLE = f"{BRONZE}.api_weather_failures"
+FETCHES_TABLE = f"{BRONZE}.api_weather_fetches"
 CANDIDATE_TABLE = f"{GOLD}.daily_production_metrics_candidates"
 
 
@@ -130,6 +136,66 @@ def fetch_weather(wh: Warehouse, requests: DataFrame, transport: Transport = url
     return landed
 
 
+def fetch_unanswered(wh: Warehouse, requests: DataFrame, transport: Transport = urllib_transport, most_calls: int = 3,
+                     first_wait: float = 1.0, calls_at_once: int = 4, table: str = FETCHES_TABLE) -> str:
+    """Call the weather service for those ``requests`` that no earlier run has got an answer for.
+
+    What each run gets is landed once, under the run's name, which is returned.
+    """
+    if wh.exists(table):
+        answered = wh.spark.table(table).where(F.col("status") == HTTP_OK).select("site_id", "url")
+        requests = requests.join(answered, ["site_id", "url"], "left_anti")
+    run = uuid.uuid4().hex
+    wh.append_once(table, run, fetch_responses(requests, transport, partitions=calls_at_once, most_calls=max(2, most_calls),
+                                               first_wait=first_wait))
+    return run
+
+
+def fetch_report(wh: Warehouse, requests: DataFrame, runs: list[str], table: str = FETCHES_TABLE) -> DataFrame:
+    """Per request: the calls of each run, as ``calls_1`` and so on, and the status of the last one.
+
+    A status other than 200 means that the request is still open.
+    """
+    calls = [F.coalesce(F.sum(F.when(F.col("_batch") == run, F.col("calls"))), F.lit(0)).cast("int").alias(f"calls_{n}")
+             for n, run in enumerate(runs, 1)]
+    landed = requests.select("site_id", "url").join(wh.spark.table(table), ["site_id", "url"], "left")
+    return landed.groupBy("site_id", "url").agg(*calls, F.max_by("status", "fetched_at").alias("status"))
+
+
+def recover_quarantined(wh: Warehouse, published: Releases, responses: DataFrame, sites: DataFrame) -> DataFrame:
+    """Land new weather ``responses`` and move the quarantined dates that they complete to gold.
+
+    Returns the dates that were in quarantine, whether they have left it, their
+    rain class and the rules that they still break.  Other dates stay as they are.
+    """
+    bronze = f"{BRONZE}.{BRONZE_WEATHER}"
+    new = with_audit(normalize_types(weather_landing(responses)))
+    present = {c.lower(): c for c in new.columns}
+    earlier = wh.table(bronze)
+    wh.publish(bronze, earlier.unionByName(new.select(*[
+        (F.col(present[f.name.lower()]) if f.name.lower() in present else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in earlier.schema])))
+    weather = district_latest(latest_weather(daily_weather_from_landed(wh.table(bronze))), sites)
+    held = published.read("quarantine")
+    checked = held.drop("weather_impact", "reasons").join(weather.select("date", "weather_impact"), "date", "left")
+    report = f"{published.name}_recovery"
+    wh.publish(report, with_reasons(checked, metrics.GOLD_RULES))
+    checked, free = wh.table(report), F.size("reasons") == 0
+    published.publish({"gold": published.read("gold").unionByName(checked.where(free).select(*metrics.GOLD_COLUMNS)),
+                       "quarantine": checked.where(~free)})
+    return checked.select("date", free.alias("recovered"), "weather_impact", "reasons")
+
+
+def land_checked_csv(wh: Warehouse, path: str, table: str, rejected: str) -> DataFrame:
+    """Land the sound lines of a sensor export in ``table`` and the damaged ones in ``rejected``; returns both."""
+    # The file is parsed once, into a table of all its lines.
+    wh.publish(f"{table}_lines", files.read_checked_sensor_csv(wh.spark, path))
+    lines = wh.table(f"{table}_lines")
+    wh.publish(table, lines.where("damage is null").drop("damage", "line"))
+    wh.publish(rejected, lines.where("damage is not null").select("damage", "line"))
+    return wh.table(table).unionByName(wh.table(rejected), allowMissingColumns=True)
+
+
 def refresh_from_sources(wh: Warehouse, sensor_csv: str, database: str, requests: DataFrame, sites: DataFrame,
                          transport: Transport = urllib_transport, properties: Mapping[str, str] | None = None,
                          read_tasks: int = 8, calls_at_once: int = 4) -> DataFrame:

@@ -36,6 +36,24 @@ def read_sensor_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn("fuel_consumption", nan_to_null(F.col("fuel_consumption")))
 
 
+def read_checked_sensor_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the sensor export, sound or not; see :func:`read_sensor_csv`.
+
+    ``damage`` is ``fields`` for a line with too few or too many fields and
+    ``value`` for one with a field that does not fit its column.  Such a line has
+    its text in ``line`` and nothing in the other columns.
+    """
+    options = {"columnNameOfCorruptRecord": "line"}
+    rows = spark.read.options(**CSV_OPTIONS, **options).schema(f"{SENSOR_CSV_SCHEMA}, line string").csv(path)
+    # A line whose fields all count as text is damaged only if their number is wrong.
+    names = [x.split()[0] for x in SENSOR_CSV_SCHEMA.split(", ")]
+    as_text = F.from_csv("line", F.lit(", ".join(f"{x} string" for x in names) + ", line string"), {**CSV_OPTIONS, **options})
+    damage = F.when(as_text["line"].isNotNull(), "fields").when(F.col("line").isNotNull(), "value")
+    kept = {x: F.when(F.col("line").isNull(), F.col(x)) for x in names}
+    kept["fuel_consumption"] = nan_to_null(kept["fuel_consumption"])
+    return rows.select(*[c.alias(x) for x, c in kept.items()], damage.alias("damage"), "line")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headered CSV that :func:`read_csv` reads back unchanged."""
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)

@@ -18,6 +18,7 @@ Write modes:
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 from typing import Iterable, Mapping, Sequence
@@ -181,6 +182,44 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
         self._written[name] = version
 
+    def compact(self, name: str, order: Sequence[str], most_files: int) -> None:
+        """Rewrite a table of many small files as at most ``most_files``, ordered by ``order`` within and across files.
+
+        Readers then skip the files and row groups that cannot hold what they
+        look for.  The old files stay current until all new ones are written.
+        """
+        rows = self.table(name)
+        self.publish(name, rows.repartitionByRange(most_files, *order).sortWithinPartitions(*order))
+
+    def numbered_rows(self, name: str) -> DataFrame:
+        """The rows of a table with ``file_no``, the place of their file in the table, from 1."""
+        rows = self.table(name)
+        names = sorted(path.rsplit("/", 1)[1] for path in rows.inputFiles())
+        at = F.array_position(F.array(*[F.lit(x) for x in names]), F.element_at(F.split(F.input_file_name(), "/"), -1))
+        return rows.select("*", at.cast("int").alias("file_no"))
+
+    def take_snapshot(self, name: str, day: dt.date, snapshot: DataFrame, key: str) -> None:
+        """Add a source table's state on ``day`` to its history.
+
+        The history has a row for every version of an entry, with the day of its
+        first snapshot in ``valid_from`` and in ``valid_to`` that of the first
+        one without it.  A snapshot is compared with the open versions only.
+        """
+        columns = snapshot.columns
+        today = F.lit(day)
+        fresh = snapshot.select("*", today.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"))
+        if not self.exists(name):
+            self.publish(name, fresh)
+            return
+        history = self.table(name)
+        open_rows = history.where("valid_to is null").select(F.col(key).alias("_key"), F.struct(*history.columns).alias("_old"))
+        both = open_rows.join(fresh.select(F.col(key).alias("_key"), F.struct(*fresh.columns).alias("_new")), "_key", "full")
+        same = F.struct(*[F.col(f"_old.{c}") for c in columns]).eqNullSafe(F.struct(*[F.col(f"_new.{c}") for c in columns]))
+        gone = F.when(~same, F.col("_old").withField("valid_to", today)).otherwise(F.col("_old"))
+        versions = F.array(F.when(F.col("_old").isNotNull(), gone), F.when(~same, F.col("_new")))
+        changed = both.select(F.explode(F.array_compact(versions)).alias("_row")).select("_row.*")
+        self.publish(name, history.where("valid_to is not null").unionByName(changed))
+
     def remove_replaced(self) -> int:
         """Delete the versions that this object wrote and has replaced since; returns their number.
 
