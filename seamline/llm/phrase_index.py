@@ -253,6 +253,10 @@ def search(index: DataFrame, asked: Passages, reach: int | None = None) -> DataF
     return index.mapInArrow(look, schema)
 
 
+#: Stands for the missing id of a passage.
+NAMELESS = -(1 << 63)
+
+
 def find_passages(documents: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_id_col: str = "item_id", item_text_col: str = "text", window: int = 10,
                   reach: int | None = None) -> DataFrame:
@@ -262,22 +266,24 @@ def find_passages(documents: DataFrame, items: DataFrame, id_col: str = "doc_id"
     a window), ``spans``, ``items`` and ``near``; see :func:`search`.  Passages
     reach the index in blocks of bounded size.  Null and empty passages have no
     window, passages that share an id count once, and repeated documents each
-    keep their row.  Passage ids must be whole numbers.
+    keep their row.  Passage ids must be whole numbers; the words of a passage
+    without an id count in ``n_hit`` and ``spans``, but it has no name in the lists.
     """
     index = stored(build_index(documents, id_col, text_col), "phrase-index")
     blocks, block, size = [], [], 0
     for row in items.select(F.col(item_id_col).cast("long"), F.col(item_text_col).cast("binary")).toLocalIterator():
-        if row[0] is not None:
-            block.append((row[0], row[1]))
-            size += len(row[1] or b"") // 2
+        block.append((NAMELESS if row[0] is None else row[0], row[1]))
+        size += len(row[1] or b"") // 2
         if size >= QUERY_WORDS:
-            blocks.append(search(index, passages(block, window), reach))
+            # Written at once, so that the driver holds one block of passages at a time.
+            blocks.append(stored(search(index, passages(block, window), reach), "phrase-matches"))
             block, size = [], 0
     found = search(index, passages(block, window), reach)
     if blocks:
         found = _merged([*blocks, found])
     covered = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return found.select(F.col("id").alias(id_col), "n_words", covered.alias("n_hit"), "spans", "items", "near")
+    return found.select(F.col("id").alias(id_col), "n_words", covered.alias("n_hit"), "spans",
+                        *[F.array_remove(c, F.lit(NAMELESS).cast("long")).alias(c) for c in ("items", "near")])
 
 
 def _merged(blocks: list[DataFrame]) -> DataFrame:

@@ -62,3 +62,12 @@ def test_empty_tables(spark):
     one = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     assert phrase_index.find_passages(none, items).count() == 0
     assert [r["n_hit"] for r in phrase_index.find_passages(one, items).collect()] == [0]
+
+
+def test_passages_without_an_id_count_but_have_no_name(spark, monkeypatch):
+    monkeypatch.setattr(phrase_index, "QUERY_WORDS", 5)
+    words = [f"word{i}" for i in range(40)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, "something else")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, " ".join(words[2:12])), (7, " ".join(words[20:31])), (8, None)], "item_id long, text string")
+    got = {r["doc_id"]: (r["n_hit"], r["items"]) for r in phrase_index.find_passages(docs, items).collect()}
+    assert got == {1: (21, [7]), 2: (0, [])}
