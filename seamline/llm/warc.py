@@ -124,9 +124,12 @@ def frames(data: bytes) -> Iterator[bytes]:
 
 def _dictionary(pages: DataFrame, id_col: str, html_col: str) -> bytes:
     """A trained dictionary, or nothing where there are too few pages to train one."""
-    sample = (pages.select(id_col, F.substring(html_col, 1, DICTIONARY_CHARS).alias("html")).where("html <> ''")
-              .orderBy(F.xxhash64(id_col), "html").limit(DICTIONARY_PAGES))
-    texts = [r["html"].encode() for r in sample.collect()]
+    # Pages are chosen by their ids alone, as the first rows of every task pass through the driver.
+    chosen = (pages.where(F.col(html_col) != "").select(F.col(id_col).alias("chosen"), F.xxhash64(id_col).alias("order"))
+              .orderBy("order").limit(DICTIONARY_PAGES).distinct())
+    sample = pages.join(F.broadcast(chosen), F.col(id_col) == F.col("chosen"), "left_semi").groupBy(id_col).agg(
+        F.min(F.substring(html_col, 1, DICTIONARY_CHARS)).alias("html"))
+    texts = [r["html"].encode() for r in sample.where("html <> ''").orderBy(id_col).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
     except (zstandard.ZstdError, ValueError):
