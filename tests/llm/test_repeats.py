@@ -42,3 +42,13 @@ def test_same_as_every_substring(spark, monkeypatch, part):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_passages_count_from_the_given_length_on(spark):
+    rng = random.Random(8)
+    some = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    long, short = some(400), some(399)
+    texts = [some(90) + "1" + long + "2", "3" + long + "4" + some(50), "5" + short + "6", some(70) + "7" + short + "8"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_bytes"], bytes(r["kept"]).decode()) for r in repeats.remove_repeats(docs, length=400).collect()}
+    assert got == {i: (len(t), t.replace(long, "")) for i, t in enumerate(texts)}
