@@ -27,7 +27,7 @@ from seamline.llm.tokens import word_encoder
 #: Pieces of equal length are ranked in so many shares, each by a task of its own.
 SHARES = 4096
 #: Texts that are encoded together, in characters.
-TOGETHER = 4_000_000
+TOGETHER = 1_000_000
 
 
 class OpenWindows:

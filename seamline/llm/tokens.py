@@ -23,7 +23,7 @@ class WordEncoder:
     once and looked up afterwards.  Other tokenizers get whole texts.
     """
 
-    def __init__(self, tokenizer_json: str, kept_words: int = 800_000):
+    def __init__(self, tokenizer_json: str, kept_words: int = 1_100_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
