@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seamline.llm.arrays import in_blocks, let, running
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -60,7 +62,8 @@ RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 40, "_"),
 )
 
-LEDGER_SCHEMA = "blob string, rules array<string>, spans array<struct<start:int,rank:int,end:int,kind:string>>"
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+LEDGER_SCHEMA = f"blob string, rules array<string>, spans {SPANS}"
 
 
 def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
@@ -70,20 +73,22 @@ def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
     """
     matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     between = F.split(text, rule.pattern, -1)
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
-
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["between"])
-        end = start + F.length(pair["match"])
-        secret = F.regexp_extract(pair["match"], rule.pattern, rule.group) if rule.group else pair["match"]
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        spans = F.when(F.length(secret) >= rule.least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
-
-    pairs = F.arrays_zip(matches.alias("match"), F.slice(between, 1, F.size(matches)).alias("between"))
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+    none = F.array().cast(SPANS)
+
+    def measured(gap: Column, match: Column) -> Column:
+        secret = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
+        return F.struct(F.length(gap).alias("gap"), F.length(match).alias("size"), (F.length(secret) >= rule.least).alias("kept"))
+
+    def placed(found: Column) -> Column:
+        before = running(F.transform(found, lambda m: m["gap"] + m["size"]), lambda x, y: x + y)
+        spans = F.zip_with(found, F.slice(before, 1, F.size(found)), lambda m, at: F.when(m["kept"], F.struct(
+            (at + m["gap"]).alias("start"), F.lit(rank).alias("rank"), (at + m["gap"] + m["size"]).alias("end"),
+            F.lit(rule.kind).alias("kind"))))
+        return F.filter(spans, lambda span: span.isNotNull()).cast(SPANS)
+
+    found = let(matches, lambda m: F.zip_with(F.slice(between, 1, F.size(m)), m, measured))
     candidate = text.contains(rule.hint) if rule.hint else F.lit(True)
-    return F.when(candidate & text.rlike(rule.pattern), found).otherwise(none)
+    return F.when(candidate & text.rlike(rule.pattern), let(found, placed)).otherwise(none)
 
 
 def _ledger(documents: DataFrame, path: str) -> DataFrame | None:
@@ -141,15 +146,19 @@ def findings(documents: DataFrame, ledger: str, text_col: str = "text", rules: t
 
 
 def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """``text`` with every run of overlapping spans replaced by ``mark``."""
-    def step(done: Column, span: Column) -> Column:
-        gap = span["start"] >= done["at"]
-        kept = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(gap, F.concat(done["text"], kept, F.lit(mark))).otherwise(done["text"]).alias("text"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    return F.when(F.size(spans) > 0, F.aggregate(
-        spans, start, step, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
-    ).otherwise(text)
+    """``text`` with every run of overlapping spans replaced by ``mark``; ``spans`` are in order of their starts."""
+    def kept(found: Column) -> Column:
+        """Start and end of what lies between the runs of spans, the text's end included."""
+        covered = running(F.transform(found, lambda s: s["end"]), lambda x, y: F.greatest(x, y))
+        starts = F.concat(F.transform(found, lambda s: s["start"]), F.array(F.length(text)))
+        gaps = F.zip_with(covered, starts, lambda at, start: F.struct(at.alias("start"), start.alias("end")))
+        return F.filter(gaps, lambda gap: gap["end"] >= gap["start"])
+
+    def pieces(gaps: Column) -> Column:
+        # A substring is found by counting from the start of its text, so each block of gaps gets its own stretch of it.
+        first, last = gaps[0]["start"], F.element_at(gaps, -1)["end"]
+        return let(F.substring(text, first + 1, last - first), lambda stretch: F.transform(
+            gaps, lambda gap: F.substring(stretch, gap["start"] - first + 1, gap["end"] - gap["start"])))
+
+    parts = F.flatten(F.transform(in_blocks(let(spans, kept)), pieces))
+    return F.when(F.size(spans) > 0, F.array_join(parts, mark)).otherwise(text)
