@@ -10,7 +10,9 @@ occurs beside insults, so neutral mentions of a group are not taken for toxic.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import Iterator
 
 import numpy as np
@@ -46,11 +48,20 @@ def word_features(word: bytes) -> set[int]:
     return {zlib.crc32(x.encode()) % FEATURES for x in parts}
 
 
-def swapped(words: set[bytes], groups: dict[bytes, list[bytes]]) -> Iterator[set[bytes]]:
-    """The word sets that follow from swapping one identity term for another of its group."""
-    for term in words & groups.keys():
+def swaps(words: dict[bytes, set[int]], groups: dict[bytes, list[bytes]]) -> Iterator[tuple[list[int], list[int]]]:
+    """Features that a text loses and gains when one identity term gives way to another of its group.
+
+    ``words`` holds the features of each distinct word of the text.
+    """
+    terms = words.keys() & groups.keys()
+    if not terms:
+        return
+    holders = Counter(chain.from_iterable(words.values()))
+    for term in sorted(terms):
+        own = {f for f in words[term] if holders[f] == 1}
         for other in groups[term]:
-            yield words - {term} | {other}
+            new = word_features(other)
+            yield sorted(own - new), sorted(f for f in new if f not in holders)
 
 
 @dataclass
@@ -81,9 +92,9 @@ class ToxicityModel:
 
 def _train(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]], n: int,
            penalty: float, decay: float, steps: int, rate: float) -> tuple[np.ndarray, float]:
-    """Logistic regression by Adam; ``pairs`` holds the features before and after each swap."""
+    """Logistic regression by Adam; ``pairs`` holds the features that each swap takes away and adds."""
     flat = lambda x: (np.repeat(np.arange(len(x)), [len(y) for y in x]), np.concatenate([np.zeros(0, int), *x]))
-    (row, col), (was, before), (now, after) = flat(rows), flat([a for a, _ in pairs]), flat([b for _, b in pairs])
+    (row, col), (was, lost), (now, gained) = flat(rows), flat([a for a, _ in pairs]), flat([b for _, b in pairs])
     x = np.zeros(n + 1)
     x[n] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     first, second = np.zeros(n + 1), np.zeros(n + 1)
@@ -92,9 +103,9 @@ def _train(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndar
         error = (p - labels) / len(labels)
         slope = np.append(np.bincount(col, error[row], n) + decay * x[:n], error.sum())
         if pairs:
-            change = np.bincount(was, x[before], len(pairs)) - np.bincount(now, x[after], len(pairs))
+            change = np.bincount(was, x[lost], len(pairs)) - np.bincount(now, x[gained], len(pairs))
             change *= 2 * penalty / len(pairs)
-            slope[:n] += np.bincount(before, change[was], n) - np.bincount(after, change[now], n)
+            slope[:n] += np.bincount(lost, change[was], n) - np.bincount(gained, change[now], n)
         first += 0.1 * (slope - first)
         second += 0.001 * (slope ** 2 - second)
         x -= rate * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
@@ -118,19 +129,18 @@ def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     lines = [x.encode().split() for x in identity_terms]
     groups = {term: [x for x in line if x != term] for line in lines for term in line}
 
-    def features(words: set[bytes]) -> list[int]:
-        return sorted(set().union(*map(word_features, words)))
+    changes = pa.list_(pa.struct([("lost", pa.list_(pa.int32())), ("gained", pa.list_(pa.int32()))]))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [set(alphanumeric_words(x)) for x in batch.column(1).to_pylist()]
+            texts = [{w: word_features(w) for w in set(alphanumeric_words(x))} for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(features, words), pa.list_(pa.int32())),
-                 pa.array([[features(x) for x in swapped(w, groups)] for w in words],
-                          pa.list_(pa.list_(pa.int32())))], names=["label", "features", "twins"])
+                [batch.column(0), pa.array([sorted(set().union(*words.values())) for words in texts], pa.list_(pa.int32())),
+                 pa.array([[{"lost": x, "gained": y} for x, y in swaps(words, groups)] for words in texts], changes)],
+                names=["label", "features", "swaps"])
 
-    sample = stored(texts.mapInArrow(extract, "label int, features array<int>, twins array<array<int>>"),
-                    "toxicity-sample")
+    sample = stored(texts.mapInArrow(extract, "label int, features array<int>, "
+                                              "swaps array<struct<lost:array<int>,gained:array<int>>>"), "toxicity-sample")
     total = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     rate = (F.col("toxic") + 0.2) / (total[1] + 1) / ((F.col("n") - F.col("toxic") + 0.2) / (total[0] - total[1] + 1))
     telling = (sample.select("label", F.explode("features").alias("feature")).groupBy("feature")
@@ -145,11 +155,11 @@ def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(places, batch.column(1).to_pylist()), pa.list_(pa.int32())),
-                 pa.array([[places(y) for y in x] for x in batch.column(2).to_pylist()],
-                          pa.list_(pa.list_(pa.int32())))], names=batch.schema.names)
+                 pa.array([[{k: places(v) for k, v in swap.items()} for swap in x] for x in batch.column(2).to_pylist()],
+                          changes)], names=batch.schema.names)
 
     rows = sample.mapInArrow(reduce, sample.schema).toArrow().to_pylist()
-    pairs = [(np.array(r["features"], int), np.array(t, int)) for r in rows for t in r["twins"] if t != r["features"]]
+    pairs = [(np.array(x["lost"], int), np.array(x["gained"], int)) for r in rows for x in r["swaps"] if x["lost"] or x["gained"]]
     weights, bias = _train([np.array(r["features"], int) for r in rows], np.array([r["label"] for r in rows], float),
                            pairs, len(known), penalty, decay=1e-5, steps=400, rate=0.05) if rows else ((), -5.0)
     return ToxicityModel({int(f): float(w) for f, w in zip(known, weights)}, bias)

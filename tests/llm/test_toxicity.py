@@ -43,3 +43,17 @@ def test_odd_texts_and_missing_labels(spark):
     for rows in ([], [(1, None)], [(9, 1)], [(1, 0), (2, 0)]):
         model = toxicity.fit(documents, spark.createDataFrame(rows, "doc_id long, toxic int"))
         assert all(r["score"] < 0.5 for r in toxicity.score(documents, model).collect())
+
+
+def test_swaps_hold_only_what_they_change():
+    groups = {x: [y for y in (b"women", b"woman", b"men", b"girls") if y != x] for x in (b"women", b"woman", b"men", b"girls")}
+    for text in (b"women and men", b"woman women womens girl", b"girls", b"ore", b""):
+        words = set(text.split())
+        features = lambda some: set().union(*map(toxicity.word_features, some))
+        want = [(features(words), features(words - {term} | {other})) for term in sorted(words & groups.keys())
+                for other in groups[term]]
+        got = list(toxicity.swaps({w: toxicity.word_features(w) for w in words}, groups))
+        assert len(got) == len(want)
+        for (lost, gained), (before, after) in zip(got, want):
+            assert (before - set(lost)) | set(gained) == after
+            assert set(lost) <= before and not set(gained) & before
