@@ -10,45 +10,21 @@ the document that the next separator closes.
 
 from __future__ import annotations
 
-from functools import lru_cache
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seamline.llm.storage import located, reachable
+
 #: Ids that are searched at a time.
 BLOCK = 1 << 20
 #: Bytes that a task reads, about.
 TASK_BYTES = 1 << 25
 
 
-@lru_cache(maxsize=16)
-def _store(root: str) -> tuple[fs.FileSystem, str]:
-    if root == "file:":
-        return fs.LocalFileSystem(), ""
-    store, path = fs.FileSystem.from_uri(root.replace("s3a://", "s3://") + "/")
-    return store, path.rstrip("/")
-
-
-def _located(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Spark lists it, and the file's name there."""
-    scheme, rest = path.split(":", 1)
-    host, name = rest[2:].split("/", 1) if rest.startswith("//") else ("", rest.lstrip("/"))
-    store, top = _store(f"{scheme}://{host}" if scheme != "file" else "file:")
-    return store, f"{top}/{name}"
-
-
-def _reachable(path: str) -> bool:
-    try:
-        store, name = _located(path)
-        return store.get_file_info(name).is_file
-    except (OSError, pa.ArrowException):
-        return False
-
-
 def count_tokens(spark: SparkSession, path: str, separator: int, width: int = 2, block: int = BLOCK) -> DataFrame:
     """One row for every document of the token files under ``path``.
 
@@ -80,7 +56,7 @@ def count_tokens(spark: SparkSession, path: str, separator: int, width: int = 2,
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, size, at in zip(*(x.to_pylist() for x in batch.columns)):
-                store, name = _located(file)
+                store, name = located(file)
                 with store.open_input_file(name) as f:
                     f.seek(at)
                     data = f.read_buffer(min(step, size - at))
@@ -96,7 +72,7 @@ def count_tokens(spark: SparkSession, path: str, separator: int, width: int = 2,
     schema = "file string, block long, at long, rest long, last boolean, lengths array<long>"
     files = spark.read.format("binaryFile").load(path).where("length > 0")
     known = files.agg(F.min("path").alias("path"), F.sum("length").alias("size")).first()
-    if known["path"] is None or _reachable(known["path"]):
+    if known["path"] is None or reachable(known["path"]):
         starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(step).cast("long")))
         # Spark lists a file in one task; its blocks are dealt out to as many as its size asks for.
         found = (files.select("path", "length", starts.alias("at")).repartition(-(-(known["size"] or 1) // TASK_BYTES))

@@ -12,13 +12,16 @@ import hashlib
 import re
 import struct
 from datetime import datetime, timezone
-from typing import Iterator
+from itertools import islice
+from typing import BinaryIO, Iterator
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seamline.llm.storage import located, reachable
+
 DICTIONARY_MAGIC = 0x184D2A5D
 SKIPPABLE = range(0x184D2A50, 0x184D2A60)
 FRAME_MAGIC = 0xFD2FB528
@@ -28,6 +31,8 @@ SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
 LEAST_SHARED = 100
 #: The dictionary is trained on so many pages at most, and on so many characters of each.
 DICTIONARY_PAGES, DICTIONARY_CHARS, DICTIONARY_BYTES = 1000, 16_000, 65_536
+#: Archives are read in pieces of so many bytes, of which a frame's decoder gets so many at a time.
+READ_BYTES, FRAME_PIECE = 1 << 20, 4096
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = ("page_id long, url string, record_type string, refers_to long, payload_digest string, "
                  "payload_bytes long, payload binary, error string")
@@ -92,34 +97,47 @@ def parse(data: bytes) -> tuple:
             payload if kind == "response" else None)
 
 
-def frames(data: bytes) -> Iterator[bytes]:
-    """The content of every record frame, decoded with the dictionary of the leading skippable frame."""
-    view, at, decompressor = memoryview(data), 0, zstandard.ZstdDecompressor()
-    while at < len(data):
-        if len(data) - at < 8:
+def frames(file: BinaryIO) -> Iterator[bytes]:
+    """The content of every record frame, decoded with the dictionary of the leading skippable frame.
+
+    The file is read piece by piece, so an archive may be of any size.
+    """
+    data, at, first, decompressor = b"", 0, True, zstandard.ZstdDecompressor()
+
+    def take(n: int) -> bytes:
+        nonlocal data, at
+        if at + n > len(data):
+            data, at = data[at:] + file.read(max(n, READ_BYTES)), 0
+        taken = data[at:at + n]
+        at += len(taken)
+        return taken
+
+    while head := take(8):
+        if len(head) < 8:
             raise DamagedArchive("the archive ends inside a frame")
-        magic, size = struct.unpack_from("<II", data, at)
+        magic, size = struct.unpack("<II", head)
         if magic in SKIPPABLE:
-            if at + 8 + size > len(data):
+            content = take(size)
+            if len(content) < size:
                 raise DamagedArchive("the archive ends inside a skippable frame")
-            if magic == DICTIONARY_MAGIC and at == 0:
-                dictionary = zstandard.ZstdCompressionDict(bytes(view[8:8 + size]))
-                decompressor = zstandard.ZstdDecompressor(dict_data=dictionary)
-            at += 8 + size
+            if magic == DICTIONARY_MAGIC and first:
+                decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
         elif magic == FRAME_MAGIC:
-            one, content = decompressor.decompressobj(), []
-            while not one.eof:
-                if at >= len(data):
-                    raise DamagedArchive("the archive ends inside a record")
-                some = view[at:at + 16_384]
+            one, content, some = decompressor.decompressobj(), [], head
+            while True:
                 try:
                     content.append(one.decompress(some))
                 except zstandard.ZstdError as e:
                     raise DamagedArchive(str(e)) from e
-                at += len(some) - len(one.unused_data)
+                if one.eof:
+                    break
+                if not (some := take(FRAME_PIECE)):
+                    raise DamagedArchive("the archive ends inside a record")
+            at -= len(one.unused_data)
             yield b"".join(content)
         else:
-            raise DamagedArchive(f"no frame at byte {at}")
+            raise DamagedArchive("something other than a frame follows the last one")
+        first = False
 
 
 def _dictionary(pages: DataFrame, id_col: str, html_col: str) -> bytes:
@@ -174,29 +192,43 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     A damaged record gives a row with only ``error`` set.  If its frame cannot
     be decoded, the rest of its file is lost and the row stands for all of it.
+    Each archive is read by one task, piece by piece.  Only in stores that
+    pyarrow cannot open does Spark load archives whole, which it refuses from
+    2 GB on.
     """
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(data: bytes) -> Iterator[tuple]:
-            try:
-                for content in frames(data):
-                    try:
-                        yield *parse(content), None
-                    except DamagedArchive as e:
-                        yield *[None] * 7, str(e)
-            except DamagedArchive as e:
-                yield *[None] * 7, str(e)
-
-        kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary(), pa.string()]
-        names = [x.split()[0] for x in RECORD_SCHEMA.split(", ")]
+    fields = [x.split() for x in RECORD_SCHEMA.split(", ")]
+    kinds = [{"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[kind] for _, kind in fields]
+
+    def records(file: BinaryIO) -> Iterator[tuple]:
+        try:
+            for content in frames(file):
+                try:
+                    yield *parse(content), None
+                except DamagedArchive as e:
+                    yield *[None] * 7, str(e)
+        except DamagedArchive as e:
+            yield *[None] * 7, str(e)
+
+    def batched(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(rows, 500)):
+            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*some), kinds)],
+                                             names=[name for name, _ in fields])
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                store, name = located(path)
+                with store.open_input_file(name) as file:
+                    yield from batched(records(file))
+
+    def read_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(len(batch)):
-                some = []
-                for row in rows(batch.column(0)[i].as_py()):
-                    some.append(row)
-                    if len(some) == 500:
-                        yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*some), kinds)], names=names)
-                        some = []
-                if some:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*some), kinds)], names=names)
-
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(decode, RECORD_SCHEMA)
+            for content in batch.column(0):
+                yield from batched(records(pa.BufferReader(content.as_buffer())))
+
+    files = spark.read.format("binaryFile").load(path).where("length > 0")
+    known = files.agg(F.min("path").alias("path"), F.count("*").alias("n")).first()
+    if known["path"] is None or reachable(known["path"]):
+        # Spark lists many files in one task; reading them is dealt out.
+        return files.select("path").repartition(max(known["n"], 1)).mapInArrow(read_files, RECORD_SCHEMA)
+    return files.select("content").mapInArrow(read_contents, RECORD_SCHEMA)

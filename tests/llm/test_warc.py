@@ -1,6 +1,8 @@
 """Archives: exact round trips and damaged files. All pages are made up for the tests."""
 
 import hashlib
+import io
+import random
 
 import pytest
 
@@ -43,7 +45,21 @@ def test_damage_is_reported():
         with pytest.raises(warc.DamagedArchive):
             warc.parse(bad)
     frame = warc.zstandard.ZstdCompressor().compress(good)
-    assert list(warc.frames(frame + warc.SEPARATOR.encode() + frame)) == [good, good]
+    assert list(warc.frames(io.BytesIO(frame + warc.SEPARATOR.encode() + frame))) == [good, good]
     for bad in (frame[:-5], b"12345678", frame + b"123", warc.SEPARATOR.encode()[:4] + b"\xff\x00\x00\x00"):
         with pytest.raises(warc.DamagedArchive):
-            list(warc.frames(bad))
+            list(warc.frames(io.BytesIO(bad)))
+
+
+def test_archives_are_read_in_pieces():
+    """Frames of all sizes, most of which go on over the end of a piece."""
+    rng = random.Random(4)
+    contents = [rng.randbytes(rng.choice([0, 1, 4000, 5000, 700_000, 2_500_000])) for _ in range(40)]
+    archive = b"".join(warc.zstandard.ZstdCompressor().compress(x) + warc.SEPARATOR.encode() for x in contents)
+
+    class Narrow(io.BytesIO):
+        def read(self, n):
+            assert 0 <= n <= warc.READ_BYTES
+            return super().read(n)
+
+    assert list(warc.frames(Narrow(archive))) == contents
