@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import chain
 from typing import Iterator
 
@@ -40,6 +41,8 @@ FEATURES = 1 << 20
 #: A word's beginnings of these lengths, in characters, count beside the word itself.
 BEGINNINGS = (4, 5, 6)
 KEPT_WORDS = 1_000_000
+#: Words whose features a task keeps while it reads labelled texts.
+KEPT_FEATURES = 100_000
 
 
 def word_features(word: bytes) -> set[int]:
@@ -132,8 +135,9 @@ def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     changes = pa.list_(pa.struct([("lost", pa.list_(pa.int32())), ("gained", pa.list_(pa.int32()))]))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_features = lru_cache(KEPT_FEATURES)(word_features)
         for batch in batches:
-            texts = [{w: word_features(w) for w in set(alphanumeric_words(x))} for x in batch.column(1).to_pylist()]
+            texts = [{w: known_features(w) for w in set(alphanumeric_words(x))} for x in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([sorted(set().union(*words.values())) for words in texts], pa.list_(pa.int32())),
                  pa.array([[{"lost": x, "gained": y} for x, y in swaps(words, groups)] for words in texts], changes)],
