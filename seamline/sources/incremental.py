@@ -1,10 +1,11 @@
 """Exactly-once loading of files that arrive in a landing folder.
 
-Each loaded file is recorded in a ledger table after its rows are
-committed.  Rows are written to the bronze folder partitioned by source
-file with dynamic partition overwrite, so a load that stopped half-way is
-replaced, not doubled, when the file is loaded again; a file already in
-the ledger (for instance delivered twice under the same name) is skipped.
+All files that a load finds are read by one job.  They are recorded in a ledger
+table after their rows are committed.  Rows are written to the bronze folder
+partitioned by source file with dynamic partition overwrite, so a load that
+stopped half-way is replaced, not doubled, when its files are loaded again; a
+file already in the ledger (for instance delivered twice under the same name)
+is skipped.
 """
 
 from __future__ import annotations
@@ -26,34 +27,30 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n for n in names if not n.startswith(("_", ".")))
 
 
-def loaded_files(spark: SparkSession, ledger: str) -> set[str]:
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(ledger)
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-        return set()
-    return {r[0] for r in spark.read.parquet(ledger).select(SOURCE_FILE).distinct().collect()}
+def new_files(spark: SparkSession, landing: str, ledger: str) -> list[str]:
+    """Names in ``landing`` that the ledger lacks, in order."""
+    names = list_files(spark, landing)
+    path = spark._jvm.org.apache.hadoop.fs.Path(ledger)
+    if not names or not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return names
+    found = spark.createDataFrame([(n,) for n in names], f"{SOURCE_FILE} string")
+    return sorted(r[0] for r in found.join(spark.read.parquet(ledger), SOURCE_FILE, "left_anti").collect())
 
 
-def load_file(spark: SparkSession, landing: str, name: str, bronze: str, ledger: str,
-              file_format: str = "parquet") -> None:
-    """Load one arrived file into ``bronze`` and record it in ``ledger``."""
-    rows = spark.read.format(file_format).load(f"{landing.rstrip('/')}/{name}")
+def load_new_files(spark: SparkSession, landing: str, bronze: str, ledger: str,
+                   file_format: str = "parquet") -> list[str]:
+    """Load every file of ``landing`` not yet in the ledger; returns their names."""
+    names = new_files(spark, landing, ledger)
+    if not names:
+        return []
+    rows = spark.read.format(file_format).load([f"{landing.rstrip('/')}/{n}" for n in names])
     audited = rows.select(F.uuid().alias("_id"), "*", F.current_timestamp().alias("_created_at"),
-                          F.lit(name).alias(SOURCE_FILE))
+                          F.col("_metadata.file_name").alias(SOURCE_FILE))
     (audited.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(SOURCE_FILE).parquet(bronze))
-    spark.createDataFrame([(name,)], f"{SOURCE_FILE} string") \
-        .withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(ledger)
-
-
-def load_new_files(spark: SparkSession, landing: str, bronze: str, ledger: str,
-                   file_format: str = "parquet") -> list[str]:
-    """Load every file of ``landing`` not yet in the ledger, in name order."""
-    done = loaded_files(spark, ledger)
-    new = [n for n in list_files(spark, landing) if n not in done]
-    for name in new:
-        load_file(spark, landing, name, bronze, ledger, file_format)
-    return new
+    spark.createDataFrame([(n,) for n in names], f"{SOURCE_FILE} string") \
+        .withColumn("loaded_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(ledger)
+    return names
 
 
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:

@@ -105,6 +105,19 @@ def test_jdbc_round_trip(spark, data_root):
     assert q.columns == ["log_id", "shift"]
 
 
+def test_key_ranges_hold_as_many_rows_despite_gaps(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    keys = [*range(1000), *range(10**12, 10**12 + 1000), None]
+    jdbc.write_table(spark.createDataFrame([(k,) for k in keys], "log_id long"), url, "logs")
+    back = jdbc.read_table_ranges(spark, url, "logs", "log_id", 8)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 300
+    assert sorted(r[0] for r in back.where("log_id is not null").collect()) == keys[:-1] and back.count() == len(keys)
+    for rows in ([], [(None,)], [(5,), (5,)]):
+        jdbc.write_table(spark.createDataFrame(rows, "log_id long"), url, "few")
+        assert [tuple(r) for r in jdbc.read_table_ranges(spark, url, "few", "log_id", 8).collect()] == rows
+
+
 def test_http_fetch_reports_status_and_errors(spark):
     def transport(url, timeout):
         if "fail" in url:
