@@ -71,3 +71,17 @@ def test_passages_without_an_id_count_but_have_no_name(spark, monkeypatch):
     items = spark.createDataFrame([(None, " ".join(words[2:12])), (7, " ".join(words[20:31])), (8, None)], "item_id long, text string")
     got = {r["doc_id"]: (r["n_hit"], r["items"]) for r in phrase_index.find_passages(docs, items).collect()}
     assert got == {1: (21, [7]), 2: (0, [])}
+
+
+def test_terms_that_are_apart_are_not_compared(spark):
+    names = [f"name{i}" for i in range(100)]
+    documents = spark.createDataFrame([(1, " of the ".join(names * 20))], "doc_id long, text string")
+    # Every passage has terms that are frequent in the document, but never close together.
+    apart = [(i, f"{names[i]} of the {names[(i + 50) % 100]}".encode()) for i in range(100)]
+    asked = phrase_index.passages([*apart, (100, b"name7 of the name8")], 10)
+    row = phrase_index.build_index(documents).toArrow().slice(0, 1)
+    held = {c: row[c][0].values for c in ("n_words", "frequencies", "terms")} | {"postings": row["postings"][0].as_py()}
+    segment = phrase_index.Segment(held, asked.vocabulary)
+    windows, = asked.windows
+    found = segment.candidates(windows, phrase_index.PairFilter(windows, len(asked.vocabulary)), 12)
+    assert sum(len(window) for window, _ in found) == 20
