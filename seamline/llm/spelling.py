@@ -59,7 +59,8 @@ def near_words(words: DataFrame) -> DataFrame:
     other = rows.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("size").alias("near_size"),
                         F.explode(F.array(F.col("size"), F.col("size") + 1)).alias("size"))
     other = other.select("*", F.posexplode(_chunks(F.col("near"), F.col("near_size"), F.col("size"))).alias("place", "key"))
-    met = longer.join(other, ["size", "place", "key"])
+    # Spark takes a table with eight keys a word for no larger than the compressed words, and would broadcast it.
+    met = longer.hint("merge").join(other, ["size", "place", "key"])
     distinct = (F.col("near_size") < F.col("size")) | (F.col("word") < F.col("near"))
     one_edit = F.levenshtein("word", "near", 1) == 1
     # Words that agree in several keys count where they first meet.
@@ -74,7 +75,7 @@ def _with_roots(forms: DataFrame) -> DataFrame:
     roots = stored(forms.select("word", F.col("form").alias("root")), "spelling-roots")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        ahead = stored(roots.join(further, "root", "left").select("word", "root", "next"), "spelling-roots")
+        ahead = stored(roots.hint("merge").join(further, "root", "left").select("word", "root", "next"), "spelling-roots")
         if ahead.where("next is not null").isEmpty():
             return roots
         roots = ahead.select("word", F.coalesce("next", "root").alias("root"))
@@ -100,10 +101,10 @@ def spelling_variants(words: DataFrame, least: int = 7, least_count: int = 2, ra
     )).alias("x")).select("x.*")
     best = both.groupBy("word").agg(F.count("*").alias("n_near"), F.min("best").alias("best"))
     frequent = -F.col("best.rank") >= ratio * F.col("n")
-    found = stored(counted.join(best, "word", "left").select(
+    found = stored(counted.hint("merge").join(best, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(frequent, F.col("best.form")).alias("form"), F.when(frequent, -F.col("best.rank")).alias("form_n")),
         "spelling-forms")
     roots = _with_roots(found.where("form is not null"))
-    return found.join(roots, "word", "left").select(
+    return found.hint("merge").join(roots, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -55,3 +55,10 @@ def test_words_of_texts(spark):
 
 def test_empty_table(spark):
     assert spelling_variants(spark.createDataFrame([], "word string")).count() == 0
+
+
+def test_words_are_never_broadcast(spark):
+    words = spark.createDataFrame([("letters", 9), ("leters", 1)], "word string, n long")
+    near = near_words(words)
+    assert [tuple(r) for r in near.collect()] == [("letters", 9, "leters", 1)]
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
