@@ -1,7 +1,7 @@
 """Exactly-once loading of files that arrive in a landing folder.
 
-All files that a load finds are read by one job.  They are recorded in a ledger
-table after their rows are committed.  Rows are written to the bronze folder
+The small files that a load finds are read by one job, each large one by a job of
+its own.  They are recorded in a ledger table after their rows are committed.  Rows are written to the bronze folder
 partitioned by source file with dynamic partition overwrite, so a load that
 stopped half-way is replaced, not doubled, when its files are loaded again; a
 file already in the ledger (for instance delivered twice under the same name)
@@ -10,11 +10,14 @@ is skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SOURCE_FILE = "_source_file"
 
+#: Bytes from which a file is loaded by a job of its own.
+LARGE_FILE = 4_000_000
+
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """Data files directly under ``folder`` (names starting with '_' or '.' skipped)."""
@@ -37,17 +40,32 @@ def new_files(spark: SparkSession, landing: str, ledger: str) -> list[str]:
     return sorted(r[0] for r in found.join(spark.read.parquet(ledger), SOURCE_FILE, "left_anti").collect())
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+
+
 def load_new_files(spark: SparkSession, landing: str, bronze: str, ledger: str,
                    file_format: str = "parquet") -> list[str]:
     """Load every file of ``landing`` not yet in the ledger; returns their names."""
     names = new_files(spark, landing, ledger)
     if not names:
         return []
-    rows = spark.read.format(file_format).load([f"{landing.rstrip('/')}/{n}" for n in names])
-    audited = rows.select(F.uuid().alias("_id"), "*", F.current_timestamp().alias("_created_at"),
-                          F.col("_metadata.file_name").alias(SOURCE_FILE))
-    (audited.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(SOURCE_FILE).parquet(bronze))
+    path = {n: f"{landing.rstrip('/')}/{n}" for n in names}
+
+    def load(some: list[str], source: Column) -> None:
+        rows = spark.read.format(file_format).load([path[n] for n in some])
+        audited = rows.select(F.uuid().alias("_id"), "*", F.current_timestamp().alias("_created_at"), source.alias(SOURCE_FILE))
+        (audited.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(SOURCE_FILE).parquet(bronze))
+
+    # Tasks sort their rows by file before they write them, unless all are from one named file.
+    large = [n for n in names if file_size(spark, path[n]) >= LARGE_FILE]
+    for name in large:
+        load([name], F.lit(name))
+    small = sorted(set(names) - set(large))
+    if small:
+        load(small, F.col("_metadata.file_name"))
     spark.createDataFrame([(n,) for n in names], f"{SOURCE_FILE} string") \
         .withColumn("loaded_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(ledger)
     return names

@@ -144,6 +144,18 @@ def test_incremental_load_is_exactly_once(spark, scratch_dir):
     assert ids == list(range(30))
 
 
+def test_large_files_are_loaded_one_by_one(spark, scratch_dir, monkeypatch):
+    landing, bronze, ledger = (os.path.join(scratch_dir, n) for n in ("landing", "bronze", "ledger"))
+    for rows in (10, 20, 50_000):
+        spark.range(rows).coalesce(1).write.mode("append").parquet(landing)
+    monkeypatch.setattr(incremental, "LARGE_FILE", 50_000)
+    assert len(incremental.load_new_files(spark, landing, bronze, ledger)) == 3
+    assert incremental.read_bronze(spark, bronze).count() == 50_030
+    # Files that one job writes share its id in their names.
+    jobs = {name.split("-", 2)[2].split(".c0")[0] for _, _, found in os.walk(bronze) for name in found if name.startswith("part-")}
+    assert len(jobs) == 2
+
+
 def test_weather_landing_keeps_members(spark):
     body = ('{"latitude": 1.5, "utc_offset_seconds": 25200, "daily_units": {"time": "iso8601"}, '
             '"daily": {"time": ["2024-01-01"], "temperature_2m_mean": [null], "precipitation_sum": ["n/a"]}}')
