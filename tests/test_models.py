@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from seamline import jobs
 from seamline.plans import models
 
 
@@ -20,3 +21,9 @@ def test_repeated_readings_are_learned_as_weights(spark):
     scored = models.score_alerts(model, features)
     assert scored.count() == 4000
     assert scored.where("alert_probability > 0.5").count() == 2000
+
+
+def test_clusters_read_stored_profiles_and_no_readings(spark, data_root):
+    clusters = jobs.equipment_usage_clusters(spark, f"{data_root}/sf0.001")
+    assert clusters.count() > 0
+    assert all("equipment_usage_profiles" in path for path in clusters.inputFiles())
