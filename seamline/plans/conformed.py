@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from seamline.functions.numeric import nan_to_null
 from seamline.functions.timeparse import any_reading_time, wall_seconds
+from seamline.operators.readings import parts_for
 
 DOWN_STATUSES = ("maintenance", "offline")
 
@@ -44,7 +45,8 @@ def conformed_rows(sensors: DataFrame, equipment: DataFrame) -> DataFrame:
 def sensor_readings_conformed(sensors: DataFrame, equipment: DataFrame) -> DataFrame:
     """Distinct conformed readings with the number of source rows behind each."""
     rows = conformed_rows(sensors, equipment)
-    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("occurrences"))
+    dealt = rows.repartition(parts_for(sensors), "reading_time", "equipment_id", "status")
+    return dealt.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 def rejected_readings(sensors: DataFrame) -> DataFrame:

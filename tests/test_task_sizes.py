@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seamline.operators import readings
-from seamline.plans import equipment
+from seamline.plans import conformed, equipment
 
 ROWS, MOST = 4000, 250
 
@@ -30,3 +30,9 @@ def _sizes(rows, part=None):
 def test_distinct_readings(sent):
     sizes = _sizes(equipment.sensor_dedup(sent))
     assert sum(sizes) == ROWS and max(sizes) < MOST
+
+
+def test_conformed_readings(spark, sent):
+    register = spark.createDataFrame([("A", 1, "truck")], "equipment_id string, mine_id int, equipment_type string")
+    sizes = _sizes(conformed.sensor_readings_conformed(sent, register))
+    assert sum(sizes) == ROWS and max(sizes) < MOST
