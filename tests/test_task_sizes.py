@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from seamline.operators import readings
 from seamline.plans import conformed, equipment
+from seamline.streaming import sensors
+from seamline.streaming.common import file_stream, run_available
 
 ROWS, MOST = 4000, 250
 
@@ -36,3 +38,13 @@ def test_conformed_readings(spark, sent):
     register = spark.createDataFrame([("A", 1, "truck")], "equipment_id string, mine_id int, equipment_type string")
     sizes = _sizes(conformed.sensor_readings_conformed(sent, register))
     assert sum(sizes) == ROWS and max(sizes) < MOST
+
+
+@pytest.mark.parametrize("start", [sensors.start_dedup])
+def test_streams(spark, sent, scratch_dir, start):
+    landing, out, checkpoint = (os.path.join(scratch_dir, x) for x in ("landing", "out", "checkpoint"))
+    for _ in range(2):
+        sent.coalesce(1).write.mode("append").parquet(landing)
+        run_available(start(file_stream(spark, landing, sent.schema), out, checkpoint))
+    sizes = _sizes(spark.read.parquet(out), F.input_file_name())
+    assert sum(sizes) == (ROWS if start is sensors.start_dedup else 2 * ROWS) and max(sizes) < MOST
