@@ -40,7 +40,7 @@ def test_conformed_readings(spark, sent):
     assert sum(sizes) == ROWS and max(sizes) < MOST
 
 
-@pytest.mark.parametrize("start", [sensors.start_hourly, sensors.start_dedup])
+@pytest.mark.parametrize("start", [sensors.start_hourly, sensors.start_silence_watch, sensors.start_dedup])
 def test_streams(spark, sent, scratch_dir, start):
     landing, out, checkpoint = (os.path.join(scratch_dir, x) for x in ("landing", "out", "checkpoint"))
     for _ in range(2):
