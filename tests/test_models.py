@@ -27,3 +27,22 @@ def test_clusters_read_stored_profiles_and_no_readings(spark, data_root):
     clusters = jobs.equipment_usage_clusters(spark, f"{data_root}/sf0.001")
     assert clusters.count() > 0
     assert all("equipment_usage_profiles" in path for path in clusters.inputFiles())
+
+
+def test_anomaly_scores_sort_no_readings_for_a_join(spark, capsys):
+    readings = spark.range(3000).select(
+        F.lit("2025-10-01 08:00:00").alias("timestamp"), (F.col("id") % 300).cast("string").alias("equipment_id"),
+        F.lit("active").alias("status"), F.col("id").cast("double").alias("fuel_consumption"), F.lit(False).alias("maintenance_alert"))
+    # As with statistics that are too large to be sent to every task.
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for setting in settings:
+        spark.conf.set(setting, "-1")
+    try:
+        scores = models.fuel_anomaly_scores(readings)
+        assert scores.where("group_readings = 10").count() == 3000
+        scores.explain()
+    finally:
+        for setting in settings:
+            spark.conf.unset(setting)
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
