@@ -2,11 +2,13 @@
 
 import datetime as dt
 import os
+import re
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from seamline import jobs
+from seamline import jobs, warehouse
 from seamline.plans import metrics, refresh
 from seamline.plans.deliveries import DeliveredMetrics
 from seamline.releases import Releases
@@ -130,3 +132,28 @@ def test_history_and_compaction(spark):
     assert len(rows) == 3000 and {r["file_no"] for r in rows} == {1, 2, 3, 4}
     ranges = [[(r["k"], r["v"]) for r in rows if r["file_no"] == n] for n in range(1, 5)]
     assert all(x == sorted(x) for x in ranges) and all(a[-1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+@pytest.mark.parametrize("count", [0, 3, 5000])
+def test_compaction_sorts_in_small_parts(spark, monkeypatch, capsys, count):
+    monkeypatch.setattr(warehouse, "SORTED_ROWS", 100)
+    wh, name = Warehouse(spark), fresh(BRONZE)
+    sent = spark.range(count).select(
+        F.when(F.col("id") % 5 > 0, F.concat(F.lit("m"), F.col("id") % 7)).alias("k"), F.hash("id").alias("v"),
+        F.timestamp_seconds("id").alias("at"), F.to_timestamp_ntz(F.lit("2026-01-01 02:30:00")).alias("local"),
+        F.expr("cast(id as decimal(20,2))").alias("tons"), F.expr("if(id % 2 = 0, double('NaN'), id / 3)").alias("x"),
+        F.array(F.struct("id")).alias("nested"))
+    wh.publish(name, sent.repartition(9))
+    publish = wh.publish
+    monkeypatch.setattr(wh, "publish", lambda table, rows: (rows.explain(), publish(table, rows)))
+    wh.compact(name, ["k", "v"], 4)
+    parts = re.findall(r"rangepartitioning\(.*?, (\d+)\)", capsys.readouterr().out)
+    assert parts and int(parts[0]) >= count / 100
+    assert wh.table(name).dtypes == sent.dtypes
+    assert wh.table(name).exceptAll(sent).count() == 0 and wh.table(name).count() == count
+    files = {}
+    for r in wh.numbered_rows(name).collect():
+        files.setdefault(r["file_no"], []).append((r["k"] or "", r["v"]))
+    assert len(files) <= 4 and all(2 * len(rows) <= count for rows in files.values() if count > 1000)
+    in_order = [row for number in sorted(files) for row in files[number]]
+    assert in_order == sorted(in_order)
